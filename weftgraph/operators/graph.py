@@ -28,27 +28,30 @@ def node_dictionary(nodes: DataFrame, num_partitions: int | None = None) -> Data
     """Dense ids ``(id, term)``: id = number of nodes whose term is smaller in byte order.
 
     Distributed dense ranking without a single-partition window: terms are range
-    partitioned and sorted, the sorted split is checkpointed so every later read sees the
-    same partitions (even after lost executors), each partition is counted, and the running
-    sum of counts (one row per partition, broadcast) offsets the row index inside it.
+    partitioned and sorted, and each row records its range number and its index inside the
+    range; that table is stored once, so counts and rows come from the same split even when
+    executors are lost. The running sum of per-range counts (one row per range, broadcast)
+    then offsets each index.
     """
     spark = nodes.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = nodes.select("term").repartitionByRange(n, F.col("term")).sortWithinPartitions("term")
-    ranged = cut_lineage(ranged)
-    indexed = ranged.select(
-        "term",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
+    part = F.spark_partition_id()
+    indexed = cut_lineage(
+        ranged.select(
+            "term",
+            part.alias("_part"),
+            (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("_idx"),
+        ),
+        "dictionary",
     )
     counts = indexed.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
     )
-    local_index = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
     return indexed.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + local_index).alias("id"), "term"
+        (F.col("_offset") + F.col("_idx")).alias("id"), "term"
     )
 
 

@@ -35,7 +35,13 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and continue from the stored copy."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as parquet under the checkpoint folder and continue from the copy.
+
+    One job computes and stores the rows (``DataFrame.checkpoint`` would compute them twice:
+    once to count, once to write); later steps, and retries after a lost executor, read the
+    stored copy instead of recomputing its lineage.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
