@@ -40,6 +40,28 @@ STATEMENT = (
 SKIPPED = r"^[ \t]*+(?:#|\r?\z)"
 
 
+# A matching line is rewritten to MARK + "s p o": subject and predicate never contain a
+# space, so splitting at the first two spaces recovers the three terms exactly. A line that
+# does not match stays unchanged and cannot start with MARK unless it did before.
+MARK = "\u0000"
+
+
+def mark_statement(line: Column) -> Column:
+    """The line rewritten to MARK + "s p o" when it is a statement, else unchanged."""
+    return F.regexp_replace(line, STATEMENT, MARK + "$1 $2 $3")
+
+
+def parts_of_marked(line: Column, marked: Column) -> Column:
+    """``array(s, p, o)`` from a line and its :func:`mark_statement` value, or null."""
+    matched = marked.startswith(MARK) & ~line.startswith(MARK)
+    return F.when(matched, F.split(F.substring(marked, 2, 1 << 30), " ", 3))
+
+
+def statement_parts(line: Column) -> Column:
+    """``array(s, p, o)`` of a statement line, or null."""
+    return parts_of_marked(line, mark_statement(line))
+
+
 def statement_terms(line: Column) -> tuple[Column, Column, Column]:
     """Subject, predicate and object of a statement line; each is '' when the line is no statement."""
     return (

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftgraph.functions.terms import is_skipped, statement_terms
+from weftgraph.functions.terms import is_skipped, mark_statement, parts_of_marked, statement_parts
 
 STATEMENT = "statement"
 SKIPPED = "skipped"
@@ -21,15 +21,20 @@ REJECTED = "rejected"
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``s, p, o`` and ``kind`` ('statement', 'skipped' or 'rejected') to every line."""
-    s, p, o = statement_terms(F.col(line_col))
-    parsed = lines.withColumns({"s": s, "p": p, "o": o})
+    """Add ``s, p, o`` (null unless a statement) and ``kind`` ('statement', 'skipped', 'rejected')."""
+    parsed = lines.withColumn("_parts", statement_parts(F.col(line_col)))
     kind = (
-        F.when(F.col("s") != "", F.lit(STATEMENT))
+        F.when(F.col("_parts").isNotNull(), F.lit(STATEMENT))
         .when(is_skipped(F.col(line_col)), F.lit(SKIPPED))
         .otherwise(F.lit(REJECTED))
     )
-    return parsed.withColumn("kind", kind)
+    return parsed.select(
+        *lines.columns,
+        F.col("_parts")[0].alias("s"),
+        F.col("_parts")[1].alias("p"),
+        F.col("_parts")[2].alias("o"),
+        kind.alias("kind"),
+    )
 
 
 def _mentions_any(line: Column, predicates: Iterable[str]) -> Column:
@@ -49,19 +54,35 @@ def read_statements(lines: DataFrame, predicates: Iterable[str] | None = None) -
     if predicates is not None:
         predicates = list(predicates)
         lines = lines.filter(_mentions_any(F.col("line"), predicates))
-    s, p, o = statement_terms(F.col("line"))
     keep = [c for c in ("line_id", "file_name", "line_no") if c in lines.columns]
-    out = lines.select(*keep, s.alias("s"), p.alias("p"), o.alias("o"))
-    out = out.filter(F.col("s") != "")
+    lines = _spread(lines)
+    # The regex runs once per line in the projection; the generator then emits one row for a
+    # statement and none otherwise, and later filters on s/p/o stay above it.
+    marked = lines.select(*keep, "line", mark_statement(F.col("line")).alias("_m"))
+    parts = parts_of_marked(F.col("line"), F.col("_m"))
+    out = marked.select(*keep, F.explode(F.when(parts.isNotNull(), F.array(parts))).alias("_t")).select(
+        *keep, F.col("_t")[0].alias("s"), F.col("_t")[1].alias("p"), F.col("_t")[2].alias("o")
+    )
     if predicates is not None:
         out = out.filter(F.col("p").isin(predicates))
     return out
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Give parsing at least one task per core when the input arrives in few, large splits.
+
+    Large inputs already have many splits and are left alone; a small table stored as one
+    row group would otherwise be parsed by one core.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target)
+    return lines
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither statements nor blank/comment lines, text unchanged (quarantine)."""
-    s, _, _ = statement_terms(F.col("line"))
-    return lines.filter((s == "") & ~is_skipped(F.col("line"))).select(
+    return lines.filter(statement_parts(F.col("line")).isNull() & ~is_skipped(F.col("line"))).select(
         "line_id", "file_name", "line_no", "line"
     )
 
