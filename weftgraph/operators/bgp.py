@@ -121,11 +121,19 @@ def join_order(patterns: Sequence[Pattern], stats: Mapping[str, int] | None = No
     return components
 
 
-def _join_component(triples: DataFrame, patterns: Sequence[Pattern], order: list[int]) -> DataFrame:
-    acc = pattern_frame(triples, patterns[order[0]])
+def _join_component(
+    triples: DataFrame,
+    patterns: Sequence[Pattern],
+    order: list[int],
+    sources: Mapping[int, DataFrame] | None = None,
+) -> DataFrame:
+    def source(i: int) -> DataFrame:
+        return sources[i] if sources and i in sources else triples
+
+    acc = pattern_frame(source(order[0]), patterns[order[0]])
     bound = set(pattern_variables(patterns[order[0]]))
     for i in order[1:]:
-        frame = pattern_frame(triples, patterns[i])
+        frame = pattern_frame(source(i), patterns[i])
         shared = [var_name(v) for v in pattern_variables(patterns[i]) if v in bound]
         acc = acc.join(frame, on=shared, how="inner")
         bound |= set(pattern_variables(patterns[i]))
@@ -141,29 +149,35 @@ def bgp(
     triples: DataFrame,
     patterns: Sequence[Sequence[str]],
     stats: Mapping[str, int] | None = None,
+    sources: Mapping[int, DataFrame] | None = None,
 ) -> DataFrame:
     """All solutions of a BGP over a distinct ``(s, p, o)`` triple table.
 
     Returns one string column per variable (name without '?'), in order of first
     appearance. A BGP without variables returns one row ``matched = 1`` when every pattern is
     a triple, and no rows otherwise. No match is an empty frame with the right columns.
+
+    ``sources`` optionally maps a pattern's index to another triple table that this one
+    pattern reads instead of ``triples`` (incremental maintenance joins a delta this way).
     """
     pats = normalize_patterns(patterns)
     names = [var_name(v) for v in variables_of(pats)]
-    ground = [p for p in pats if not pattern_variables(p)]
     components = join_order(pats, stats)
 
     if components:
-        result = _join_component(triples, pats, components[0])
+        result = _join_component(triples, pats, components[0], sources)
         for comp in components[1:]:
             # No shared variable: every pair of solutions combines.
-            result = result.crossJoin(_join_component(triples, pats, comp))
+            result = result.crossJoin(_join_component(triples, pats, comp, sources))
         result = result.select(*names)
     else:
         spark = triples.sparkSession
         result = spark.range(1).select(F.lit(1).cast("int").alias("matched"))
 
-    for pat in ground:
+    for i, pat in enumerate(pats):
+        if pattern_variables(pat):
+            continue
+        source = sources[i] if sources and i in sources else triples
         # Existence tests: at most one row each, so broadcasting them is bounded.
-        result = result.join(F.broadcast(ground_exists(triples, pat)), how="left_semi")
+        result = result.join(F.broadcast(ground_exists(source, pat)), how="left_semi")
     return result

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weftgraph.operators.changes import apply_changes, change_delta
 from weftgraph.plans.inputs import graph, table
-from weftgraph.plans.sql import STATEMENT_RE2, STATEMENTS_CTE
+from weftgraph.plans.sql import STATEMENT_RE2, STATEMENTS_CTE, bgp_sql_body
+from weftgraph.plans.streams import STUDENT_TEACHER
 from weftgraph.sources.changes import rejected_changes as _rejected
 
 # Default point in time of ``triples_as_of``.
@@ -66,3 +67,8 @@ union all
 select s, p, o, 'removed' from (select s, p, o from t except select s, p, o from a)"""
 REJECTED_CHANGES_SQL = f"""with {_CHANGES_CTE}
 select change_id, op, statement from ch where not (op_n in ('add', 'delete') and cs <> '')"""
+
+# Students with teachers of a course they take, over the graph after all changes.
+STUDENT_TEACHER_AFTER_CHANGES_SQL = f"""with {_applied_sql()},
+changed as (select s, p, o from a)
+{bgp_sql_body(STUDENT_TEACHER, table="changed")}"""

@@ -148,6 +148,8 @@ REJECTED_LINES_SQL = f"""
 select line_id, file_name, line_no, line from nt_lines
 where regexp_extract(line, '{STATEMENT_RE2}', 1) = ''
   and not regexp_matches(line, '{SKIPPED_RE2}')"""
+TRIPLES_IN_ARRIVAL_LOG_SQL = f"""with {STATEMENTS_CTE}
+select distinct s, p, o from stmts where file_name in (select file_name from graph_files)"""
 TRIPLE_COUNT_SQL = f"with {STATEMENTS_CTE}\nselect count(*) as n from t"
 NODE_SET_SQL = f"with {STATEMENTS_CTE}\nselect s as term from t union select o from t"
 NODE_DICTIONARY_SQL = f"""with {STATEMENTS_CTE},

@@ -35,8 +35,8 @@ def _q(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
-def bgp_sql_body(patterns: Sequence[Sequence[str]]) -> str:
-    """``select distinct`` of a BGP as a self-join of ``t``, variables in first-appearance order."""
+def bgp_sql_body(patterns: Sequence[Sequence[str]], table: str = "t") -> str:
+    """``select distinct`` of a BGP as a self-join of ``table``, variables in first-appearance order."""
     first: dict[str, str] = {}
     order: list[str] = []
     where: list[str] = []
@@ -52,7 +52,7 @@ def bgp_sql_body(patterns: Sequence[Sequence[str]]) -> str:
                     order.append(term)
             else:
                 where.append(f"{ref} = {_q(term)}")
-    tables = ", ".join(f"t t{i}" for i in range(len(patterns)))
+    tables = ", ".join(f"{table} t{i}" for i in range(len(patterns)))
     if order:
         cols = ", ".join(f"{first[v]} as {v[1:]}" for v in order)
     else:

@@ -74,6 +74,8 @@ def _spread(lines: DataFrame) -> DataFrame:
     Large inputs already have many splits and are left alone; a small table stored as one
     row group would otherwise be parsed by one core.
     """
+    if lines.isStreaming:
+        return lines
     target = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < target:
         return lines.repartition(target)
