@@ -102,3 +102,37 @@ def test_workload_equals_per_query_bgp(spark):
     assert counts == weighted
     assert counts == {q: sum(1 for g in got if g[0] == q) for q in by_query}
     assert counts[8] == 0
+
+
+def test_partial_workload_equals_per_query_partial(spark):
+    from weftgraph.operators.partial import partial_bgp
+    from weftgraph.operators.workload_partial import best_workload_matches, partial_workload
+
+    triples = random_graph(4)
+    t = spark.createDataFrame(triples, SCHEMA)
+    # Made-up workload: path, star, constant object, ground pattern present and absent.
+    queries = {
+        1: [("?x", "<http://ex/advisor>", "?y"), ("?y", "<http://ex/worksFor>", "?d")],
+        2: [("?x", "<http://ex/advisor>", "?y"), ("?x", "<http://ex/worksFor>", "?d"), ("?y", "<http://ex/advisor>", "?x")],
+        3: [("?x", "<http://ex/advisor>", "<http://ex/prof1>")],
+        4: [triples[0]],
+        5: [("<http://ex/none>", "<http://ex/advisor>", "<http://ex/prof1>")],
+    }
+    pats = spark.createDataFrame(
+        [(q, i, *pat) for q, plist in queries.items() for i, pat in enumerate(plist)],
+        "query_id long, pattern_id int, s string, p string, o string",
+    )
+    got = {(r.query_id, r.vals, r.matched_patterns, r.is_complete) for r in partial_workload(t, pats).collect()}
+    want = set()
+    for q, plist in queries.items():
+        part = partial_bgp(t, plist)
+        names = [c for c in part.columns if c not in ("matched_patterns", "is_complete")]
+        for r in part.collect():
+            vals = "\t".join(r[n] or "" for n in names) if names else ""
+            want.add((q, vals, r.matched_patterns, r.is_complete))
+    assert got == want
+    best = best_workload_matches(partial_workload(t, pats))
+    tops = {}
+    for q, _, m, _ in want:
+        tops[q] = max(tops.get(q, 0), m)
+    assert {(r.query_id, r.matched_patterns) for r in best.collect()} == set(tops.items())

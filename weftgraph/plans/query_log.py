@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weftgraph.operators.workload import answer_counts, answers_text, evaluate_workload
+from weftgraph.operators.workload_partial import best_workload_matches, partial_workload
 from weftgraph.plans.inputs import graph, table
 from weftgraph.sources.query_log import ParsedLog
 from weftgraph.sources.query_log import parse_query_log as _parse
@@ -71,3 +72,14 @@ def approx_query_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     patterns = parsed_log(spark, data_dir).patterns
     result = evaluate_workload(_log_graph(spark, data_dir, patterns), patterns, counting=True)
     return answer_counts(result, patterns)
+
+
+def query_log_partial_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete and maximal partial matches of every supported query, unbound values empty."""
+    patterns = parsed_log(spark, data_dir).patterns
+    return partial_workload(_log_graph(spark, data_dir, patterns), patterns)
+
+
+def query_log_best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supported query, its largest partial or complete matches."""
+    return best_workload_matches(query_log_partial_matches(spark, data_dir))
