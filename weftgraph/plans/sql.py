@@ -61,5 +61,5 @@ def bgp_sql_body(patterns: Sequence[Sequence[str]], table: str = "t") -> str:
 
 
 def bgp_sql(patterns: Sequence[Sequence[str]]) -> str:
-    """Full reference query of one BGP over the triple set of ``nt_lines``."""
+    """Complete SQL statement of one BGP over the triple set of ``nt_lines``."""
     return f"with {STATEMENTS_CTE}\n{bgp_sql_body(patterns)}"
