@@ -90,5 +90,5 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 10_000) -> Quali
     n, good = training.agg(F.count("*"), F.sum("label")).first()
     if not n or good in (0, n):
         return QualityModel(None, ((good or 0) + 1) / (n + 2))
-    machine = FMClassifier(factorSize=4, maxIter=80, stepSize=0.1, regParam=1e-4, initStd=0.02, seed=7)
+    machine = FMClassifier(factorSize=4, maxIter=50, stepSize=0.05, regParam=1e-2, initStd=0.02, seed=7)
     return QualityModel(machine.fit(training))
