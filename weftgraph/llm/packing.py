@@ -78,11 +78,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: in
         names = [x.split()[0] for x in PIECE.split(", ")]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
             doc_ids = batch.column("doc_id").to_pylist()
-            for a, b in groups(texts):
-                rows = []
-                for doc_id, ids in zip(doc_ids[a:b], encoder.encode(texts[a:b])):
+            for a, b in groups(batch.column("text"), 1_000_000):
+                rows, texts = [], [t or "" for t in batch.column("text").slice(a, b - a).to_pylist()]
+                for doc_id, ids in zip(doc_ids[a:b], encoder.encode(texts)):
                     raw, n = ids.tobytes() + end_id.to_bytes(4, "little"), len(ids) + 1
                     cuts = [0, *range(n % length or length, n + 1, length)] if n > length else [0, n]
                     for piece, (x, y) in enumerate(zip(cuts, cuts[1:])):

@@ -16,10 +16,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weftgraph.llm.subword import groups, word_encoder
+from weftgraph.llm.subword import binary_rows, groups, word_encoder
 
 #: A shard is closed once it holds this many tokens, which bounds a task's memory.
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 SHARD = "shard long, doc_ids binary, lengths binary, n_tokens long, planes binary"
 
 
@@ -40,7 +40,7 @@ class WaveletMatrix:
             bit = (values >> (bits - 1 - k)) & 1 == 1
             packed = np.packbits(bit)
             planes[k, : len(packed)] = packed
-            values = np.concatenate((values[~bit], values[bit]))
+            values = np.concatenate((values[np.flatnonzero(~bit)], values[np.flatnonzero(bit)]))
         return cls(planes, len(values))
 
     def to_bytes(self) -> bytes:
@@ -106,12 +106,13 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """All values in order, undoing one plane after the other from the lowest up."""
-        out = np.zeros(self.n, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        out = np.zeros(self.n, kind)
         for k in reversed(range(len(self.planes))):
             bit = np.unpackbits(self.planes[k], count=self.n).view(bool)
             above = np.empty_like(out)
-            above[~bit] = out[: self.zeros[k]]
-            above[bit] = out[self.zeros[k] :] | np.uint32(1 << (len(self.planes) - 1 - k))
+            above[np.flatnonzero(~bit)] = out[: self.zeros[k]]
+            above[np.flatnonzero(bit)] = out[self.zeros[k] :] | kind(1 << (len(self.planes) - 1 - k))
             out = above
         return out
 
@@ -128,33 +129,28 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) ->
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         bits = max(len(encoder.pieces) - 1, end_id).bit_length()
-        end = end_id.to_bytes(4, "little")
-        shard, ids, doc_ids, lengths, held = TaskContext.get().partitionId() << 32, [], [], [], 0
+        shard, held = TaskContext.get().partitionId() << 32, []
 
         def close() -> pa.RecordBatch:
-            values = np.frombuffer(b"".join(ids), "<u4").astype(np.uint16 if bits <= 16 else np.uint32)
+            doc_ids, lengths, ids = (np.concatenate(x) for x in zip(*held))
             row = {
                 "shard": shard,
-                "doc_ids": np.array(doc_ids, "<i8").tobytes(),
-                "lengths": np.array(lengths, "<i8").tobytes(),
-                "n_tokens": len(values),
-                "planes": WaveletMatrix.build(values, bits).to_bytes(),
+                "doc_ids": doc_ids.astype("<i8").tobytes(),
+                "lengths": lengths.astype("<i8").tobytes(),
+                "n_tokens": len(ids),
+                "planes": WaveletMatrix.build(ids, bits).to_bytes(),
             }
             return pa.RecordBatch.from_pylist([row])
 
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            docs_here = batch.column("doc_id").to_pylist()
-            for a, b in groups(texts):
-                new = [x + end for x in encoder.encode(texts[a:b])]
-                ids += new
-                doc_ids += docs_here[a:b]
-                lengths += [len(x) // 4 for x in new]
-                held += sum(lengths[len(lengths) - len(new) :])
-                if held >= SHARD_TOKENS:
+            for a, b in groups(batch.column("text")):
+                ids, lengths = encoder.encode(batch.column("text").slice(a, b - a))
+                ids = np.insert(ids.astype(np.uint16 if bits <= 16 else np.uint32), lengths.cumsum(), end_id)
+                held.append((batch.column("doc_id").slice(a, b - a).to_numpy(zero_copy_only=False), lengths + 1, ids))
+                if sum(len(x[2]) for x in held) >= SHARD_TOKENS:
                     yield close()
-                    shard, ids, doc_ids, lengths, held = shard + 1, [], [], [], 0
-        if ids:
+                    shard, held = shard + 1, []
+        if held:
             yield close()
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
@@ -177,14 +173,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 doc_ids, lengths, n, planes, start = (batch.column(k)[row].as_py() for k in range(1, 6))
-                raw = memoryview(WaveletMatrix.from_bytes(planes, n).values().astype("<u4").tobytes())
-                ends = np.frombuffer(lengths, "<i8").cumsum()
-                begins = np.concatenate(([0], ends[:-1]))
-                doc_ids = np.frombuffer(doc_ids, "<i8")
-                for a in range(0, len(ends), 1000):
-                    at = slice(a, a + 1000)
-                    ids = [raw[4 * x : 4 * y] for x, y in zip(begins[at].tolist(), ends[at].tolist())]
-                    columns = [pa.array(doc_ids[at]), pa.array(begins[at] + start), pa.array(ids, pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
+                ids = WaveletMatrix.from_bytes(planes, n).values()
+                lengths = np.frombuffer(lengths, "<i8")
+                begins = lengths.cumsum() - lengths
+                columns = [pa.array(np.frombuffer(doc_ids, "<i8")), pa.array(begins + start), binary_rows(ids, lengths)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 
     return shards.join(F.broadcast(starts), "shard").mapInArrow(run, "doc_id long, start long, ids binary")

@@ -2,20 +2,19 @@
 
 Words are counted across the corpus. Those that make up most of it are encoded once, for all
 tasks; their number is bounded, so every task gets their table. The ids go back into each text by
-the positions of its words. The many words that hardly repeat are encoded once by the worker that
-meets them, which spares the corpus a shuffle of every word's position.
+the positions of its words. The many words that hardly repeat are encoded once for each
+group of texts that has them, which spares the corpus a shuffle of every word's position.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftgraph.llm.subword import WordEncoder, groups, word_encoder
+from weftgraph.llm.subword import WordEncoder, binary_rows, groups, word_encoder
 from weftgraph.session import cut_lineage
 
 #: Words in the table that all tasks share.
@@ -26,20 +25,12 @@ def word_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(word, n) over all texts of ``docs``, as the tokenizer file splits them."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, counts = word_encoder(tokenizer), Counter()
-
-        def flush() -> pa.RecordBatch:
-            columns = [pa.array(list(counts)), pa.array(list(counts.values()), pa.int64())]
-            counts.clear()
-            return pa.RecordBatch.from_arrays(columns, ["word", "n"])
-
+        encoder = word_encoder(tokenizer)
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(encoder.split(text.as_py()) or ())
-                if len(counts) > 500_000:
-                    yield flush()
-        if counts:
-            yield flush()
+            for a, b in groups(batch.column(0)):
+                words, _ = encoder.split(batch.column(0).slice(a, b - a))
+                counts = words.flatten().value_counts()
+                yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], ["word", "n"])
 
     found = docs.select("text").where("text is not null").mapInArrow(run, "word string, n long")
     return found.groupBy("word").agg(F.sum("n").alias("n"))
@@ -57,8 +48,8 @@ def frequent_words(docs: DataFrame, tokenizer: str, most: int = TABLE_WORDS) ->
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = word_encoder(tokenizer).encode_words(batch.column(0).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["word", "ids"])
+            ids = binary_rows(*word_encoder(tokenizer).encode_words(batch.column(0)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["word", "ids"])
 
     return counts.where(F.col("n") >= least).select("word").mapInArrow(run, "word string, ids binary")
 
@@ -69,16 +60,13 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     Equal to the library's ``encode(text, add_special_tokens=False)``; null and empty texts have no
     ids. Repeated rows each get a row; other columns are ignored; an empty table gives none.
     """
-    table = frequent_words(docs, tokenizer).toArrow()
-    known = dict(zip(table.column(0).to_pylist(), table.column(1).to_pylist()))
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, tokenizer).toArrow())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer, shared.value)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for a, b in groups(texts):
-                ids = pa.array(encoder.encode(texts[a:b]), pa.binary())
+            for a, b in groups(batch.column(1)):
+                ids = binary_rows(*encoder.encode(batch.column(1).slice(a, b - a)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), ids], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
