@@ -19,6 +19,8 @@ KINDS = ("email", "ip", "card", "phone", "term", "name")
 GENERALISE, REMOVE = 0.9, 0.97
 #: Different surroundings in which a term must stand beside an entity before it counts.
 SURROUNDINGS = 3
+#: Terms that may stand beside most places of an entity; with more, its surroundings are one text, reused.
+CONSTANT = 3
 #: Words on each side of an entity that count as beside it.
 BESIDE = 4
 MARK, JOINT, DOT, OTHER = "\x01", "\x03", "\x04", "\x05"
@@ -120,8 +122,8 @@ def revealing_terms(found: DataFrame) -> DataFrame:
 
     With P(e) an entity's part of all surroundings and P(e | t) its part of all places of term t,
     the term reveals 1 - log P(e | t) / log P(e) of the entity's information: nothing if the term
-    stands anywhere, all if it stands only beside the entity. Equal surroundings count once, so
-    copies of a text are no evidence.
+    stands anywhere, all if it stands only beside the entity. Equal surroundings count once, and
+    an entity whose surroundings mostly agree is left out, so copies of a text are no evidence.
     """
     entity = F.explode("spans").alias("s")
     beside = found.where(F.size("spans") > 0).select(entity).select(F.concat("s.kind", F.lit(":"), F.lower("s.value")).alias("entity"), "s.near")
@@ -129,6 +131,8 @@ def revealing_terms(found: DataFrame) -> DataFrame:
     entities = beside.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= SURROUNDINGS)
     pairs = beside.select("entity", F.explode(F.array_distinct("near")).alias("term")).groupBy("entity", "term").count()
     pairs = cut_lineage(pairs.where(F.col("count") >= SURROUNDINGS).join(entities, "entity"), "pairs")
+    constant = pairs.groupBy("entity").agg(F.count_if(F.col("count") * 2 >= F.col("n_entity")).alias("constant"))
+    pairs = pairs.join(constant.where(F.col("constant") <= CONSTANT), "entity")
     words = found.select(F.explode(F.split(F.lower("text"), WORDS)).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = F.lit(max(2, beside.count()))
     known = F.least(F.col("count") / F.col("n_term"), F.lit(1.0))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftgraph.llm.sampling import labelled_sample
+from weftgraph.session import cut_lineage
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Terms from this length on also match words that are one edit away.
@@ -159,55 +160,63 @@ class ToxicityModel:
         return docs.mapInArrow(run, docs.schema)
 
 
-def learn_lexicon(texts: list[set[str]], toxic: list[bool], purity: float = 0.9, support: int = 2) -> list[str]:
-    """Words that mark toxic texts, chosen one after the other.
+def learn_lexicon(texts: list[set[str]], support: int = 2) -> list[str]:
+    """A small set of words that explains the toxic ``texts``, each given by its suspicious words.
 
-    Each choice is the word that explains most toxic texts not explained yet, at least ``support``,
-    among those of whose texts a part of ``purity`` is toxic. Words that merely share texts with a
-    term, as in copies of one text, so never get in.
+    Words are chosen one after the other: the one in most texts that are not explained yet, until
+    none is in ``support`` of them. Words that merely share texts with a term, as in copies of one
+    text, so never get in.
     """
-    bad = Counter(w for words, t in zip(texts, toxic) if t for w in words)
-    bad = Counter({w: n for w, n in bad.items() if n >= support})
-    good = Counter(w for words, t in zip(texts, toxic) if not t for w in words if w in bad)
-    pure = {w for w, n in bad.items() if n >= purity * (n + good[w])}
-    open_texts = [words & pure for words, t in zip(texts, toxic) if t]
+    often = Counter(w for words in texts for w in words)
     lexicon = []
-    while open_texts:
-        left = Counter(w for words in open_texts for w in words)
-        if not left:
-            break
-        term, n = min(left.items(), key=lambda x: (-x[1], -bad[x[0]], x[0]))
+    while left := Counter(w for words in texts for w in words):
+        term, n = min(left.items(), key=lambda x: (-x[1], -often[x[0]], x[0]))
         if n < support:
             break
         lexicon.append(term)
-        open_texts = [words for words in open_texts if term not in words]
+        texts = [words for words in texts if term not in words]
     return lexicon
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 10_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, rows: int = 10_000, purity: float = 0.9, support: int = 2
+) -> ToxicityModel:
     """Learn the lexicon and its weights from about ``rows`` labelled documents at most.
 
-    ``docs`` has doc_id and text, ``labels`` doc_id and toxic (1: toxic). Without toxic examples the
-    lexicon is empty and every text scores low.
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic (1: toxic). A word is suspicious if
+    it is in ``support`` toxic texts and a part of ``purity`` of its texts is toxic. Only
+    suspicious words and counts reach the driver. Without toxic examples the lexicon is empty and
+    every text scores low.
     """
     sample = F.broadcast(labelled_sample(labels, "toxic", rows)).withColumnRenamed("doc_id", "id")
-    known = docs.join(sample, F.col("doc_id") == F.col("id")).select("text", "label").where("text is not null").distinct()
-    table = known.toArrow()
-    texts, toxic = table.column(0).to_pylist(), [x == 1 for x in table.column(1).to_pylist()]
-    lexicon = learn_lexicon([set(WORD.findall(t.lower())) for t in texts], toxic)
+    known = docs.join(sample, F.col("doc_id") == F.col("id")).where("text is not null")
+    known = known.select("id", "text", (F.col("label") == 1).cast("int").alias("bad")).dropDuplicates(["text", "bad"])
+    known = cut_lineage(known, "labelled")
+    words = known.select("id", "bad", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
+    counts = words.where("word != ''").groupBy("word").agg(F.sum("bad").alias("n_bad"), F.count("*").alias("n"))
+    suspicious = cut_lineage(counts.where((F.col("n_bad") >= support) & (F.col("n_bad") >= purity * F.col("n"))), "suspicious")
+    texts = words.where("bad = 1").join(suspicious, "word").groupBy("id").agg(F.collect_set("word").alias("words"))
+    lexicon = learn_lexicon([set(r["words"]) for r in texts.select("words").collect()], support)
     model = ToxicityModel({(term, 0): 0.0 for term in lexicon})
-    seen: dict[str, tuple[str, int] | None] = {}
-    counts: dict[tuple[str, int], list[int]] = {}
-    for text, bad in zip(texts, toxic):
-        hits = {hit[2:] for hit in model.hits(text, seen)}
-        if any(distance == 0 for _, distance in hits):  # says nothing on the near misses beside it
-            hits = {hit for hit in hits if hit[1] == 0}
-        for hit in hits:
-            counts.setdefault(hit, [0, 0])[not bad] += 1
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[str, tuple[str, int] | None] = {}
+        for batch in batches:
+            found = []
+            for text, bad in zip(batch.column(0), batch.column(1).to_pylist()):
+                hits = {hit[2:] for hit in model.hits(text.as_py(), seen)}
+                exact = {hit for hit in hits if hit[1] == 0}  # beside one, near misses prove nothing
+                found += [(*hit, bad) for hit in exact or hits]
+            columns = [pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.string(), pa.int32(), pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["term", "distance", "bad"])
+
+    hits = known.select("text", "bad").mapInArrow(run, "term string, distance int, bad int")
+    rows_ = hits.groupBy("term", "distance").agg(F.sum("bad"), F.count("*")).collect()
+    seen = {(term, distance): (bad, n) for term, distance, bad, n in rows_}
     for term in lexicon:
-        bad, good = counts.get((term, 0), (0, 0))
-        model.weights[term, 0] = (bad + 0.5) / (bad + good + 1)
+        bad, n = seen.get((term, 0), (0, 0))
+        model.weights[term, 0] = (bad + 0.5) / (n + 1)
         if len(term) >= FUZZY_LENGTH:  # a near miss unknown to the labelled texts is taken for a misspelling
-            bad, good = counts.get((term, 1), (0, 0))
-            model.weights[term, 1] = (bad + 0.9) / (bad + good + 1)
+            bad, n = seen.get((term, 1), (0, 0))
+            model.weights[term, 1] = (bad + 0.9) / (n + 1)
     return ToxicityModel(model.weights)
