@@ -53,7 +53,7 @@ def _features(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("signs", structure(F.col("body"), F.col("words"), F.col("declared")))
     stages = [
         HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_FEATURES),
-        Normalizer(inputCol="counts", outputCol="shares"),
+        Normalizer(inputCol="counts", outputCol="shares", p=1.0),
         HashingTF(inputCol="signs", outputCol="steps", numFeatures=SIGN_FEATURES, binary=True),
         VectorAssembler(inputCols=["shares", "steps"], outputCol="features"),
     ]
