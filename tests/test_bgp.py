@@ -113,3 +113,10 @@ def test_join_order_is_connected(spark):
         vs = {t for t in (pats[i][0], pats[i][2]) if t.startswith("?")}
         assert not seen or seen & vs
         seen |= vs
+
+
+def test_patterns_read_the_stored_graph_not_the_raw_lines(spark, small_dir):
+    from weftgraph.plans.patterns import bgp_snowflake
+
+    read = bgp_snowflake(spark, small_dir).inputFiles()
+    assert read and not any("nt_lines" in path for path in read)

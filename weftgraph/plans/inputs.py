@@ -7,7 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from weftgraph.operators.bgp import bgp, normalize_patterns
-from weftgraph.sources.ntriples import triples_from_lines
+from weftgraph.session import fresh_dir
+from weftgraph.sources.ntriples import read_triple_table, triples_from_lines, write_triple_table
 
 # Namespaces of the university knowledge graph.
 UNI = "http://onto.example/uni#"
@@ -29,7 +30,18 @@ def graph(spark: SparkSession, data_dir: str, predicates: Iterable[str] | None =
     return triples_from_lines(table(spark, data_dir, "nt_lines"), predicates)
 
 
+def stored_graph(spark: SparkSession, data_dir: str, predicates: Iterable[str] | None = None) -> DataFrame:
+    """``graph``, parsed once and stored split by predicate, for jobs that read it more than once.
+
+    Every pattern with a constant predicate then scans only that predicate's folder.
+    """
+    path = fresh_dir(spark, "graph")
+    write_triple_table(graph(spark, data_dir, predicates), path)
+    return read_triple_table(spark, path)
+
+
 def answer(spark: SparkSession, data_dir: str, patterns: Sequence[Sequence[str]]) -> DataFrame:
-    """Solutions of one BGP over the graph of ``data_dir``; only its predicates are parsed."""
+    """Solutions of one BGP over the graph of ``data_dir``; its predicates are parsed once."""
     pats = normalize_patterns(patterns)
-    return bgp(graph(spark, data_dir, {p for _, p, _ in pats}), pats)
+    load = stored_graph if len(pats) > 1 else graph
+    return bgp(load(spark, data_dir, {p for _, p, _ in pats}), pats)

@@ -17,7 +17,7 @@ from weftgraph.operators.partial import best_matches as _best
 from weftgraph.operators.partial import partial_bgp
 from weftgraph.operators.results import answer_blocks as _blocks
 from weftgraph.operators.results import read_tsv, to_long, write_tsv
-from weftgraph.plans.inputs import answer, graph, un
+from weftgraph.plans.inputs import answer, stored_graph, un
 from weftgraph.plans.patterns import ADVISOR_PATH2, ADVISOR_PATH3
 from weftgraph.plans.sql import STATEMENTS_CTE
 from weftgraph.session import fresh_dir
@@ -27,7 +27,7 @@ ADVISOR_TEACHES = [("?x", un("advisor"), "?p"), ("?p", un("teacherOf"), "?c")]
 
 
 def _workload_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph(spark, data_dir, {p for _, p, _ in ADVISOR_TEACHES})
+    return stored_graph(spark, data_dir, {p for _, p, _ in ADVISOR_TEACHES})
 
 
 def _cands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def colocated_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_passing_bgp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-hop advisor path evaluated by supersteps of table growth."""
-    triples = graph(spark, data_dir, {p for _, p, _ in ADVISOR_PATH3})
+    triples = stored_graph(spark, data_dir, {p for _, p, _ in ADVISOR_PATH3})
     return _message_passing(triples, ADVISOR_PATH3)
 
 

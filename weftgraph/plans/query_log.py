@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from weftgraph.operators.workload import answer_counts, answers_text, evaluate_workload
 from weftgraph.operators.workload_partial import best_workload_matches, partial_workload
 from weftgraph.plans.inputs import graph, table
+from weftgraph.session import cut_lineage, fresh_dir
+from weftgraph.sources.ntriples import read_triple_table, write_triple_table
 from weftgraph.sources.query_log import ParsedLog
 from weftgraph.sources.query_log import parse_query_log as _parse
 from weftgraph.sources.query_log import query_variables as _variables
@@ -18,11 +20,16 @@ def parsed_log(spark: SparkSession, data_dir: str) -> ParsedLog:
     return _parse(table(spark, data_dir, "query_lines"), table(spark, data_dir, "prefixes"))
 
 
-def _log_graph(spark: SparkSession, data_dir: str, patterns: DataFrame) -> DataFrame:
-    # Only triples whose predicate some supported query uses; the predicate list is a
-    # semi join with the distinct predicates of the pattern table, decided by Spark.
-    triples = graph(spark, data_dir)
-    return triples.join(patterns.select("p").distinct(), "p", "left_semi").select("s", "p", "o")
+def _log_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The graph and the pattern table of all supported queries, each parsed once and stored.
+
+    Only triples whose predicate some query uses are kept, split by predicate.
+    """
+    patterns = cut_lineage(parsed_log(spark, data_dir).patterns, "patterns")
+    path = fresh_dir(spark, "graph")
+    triples = graph(spark, data_dir).join(patterns.select("p").distinct(), "p", "left_semi")
+    write_triple_table(triples.select("s", "p", "o"), path)
+    return read_triple_table(spark, path), patterns
 
 
 def parse_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +59,13 @@ def query_variables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_log_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All answers of all supported queries, as (query_id, keys, vals) text rows."""
-    patterns = parsed_log(spark, data_dir).patterns
-    return answers_text(evaluate_workload(_log_graph(spark, data_dir, patterns), patterns))
+    return answers_text(evaluate_workload(*_log_inputs(spark, data_dir)))
 
 
 def query_log_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of answers of every supported query, zero included."""
-    patterns = parsed_log(spark, data_dir).patterns
-    result = evaluate_workload(_log_graph(spark, data_dir, patterns), patterns)
+    triples, patterns = _log_inputs(spark, data_dir)
+    result = evaluate_workload(triples, patterns)
     return answer_counts(result, patterns)
 
 
@@ -69,15 +75,14 @@ def approx_query_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Counting mode keeps only the variables later joins need and sums weights of equal
     rows after every step, so the count is exact while the intermediate state is small.
     """
-    patterns = parsed_log(spark, data_dir).patterns
-    result = evaluate_workload(_log_graph(spark, data_dir, patterns), patterns, counting=True)
+    triples, patterns = _log_inputs(spark, data_dir)
+    result = evaluate_workload(triples, patterns, counting=True)
     return answer_counts(result, patterns)
 
 
 def query_log_partial_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete and maximal partial matches of every supported query, unbound values empty."""
-    patterns = parsed_log(spark, data_dir).patterns
-    return partial_workload(_log_graph(spark, data_dir, patterns), patterns)
+    return partial_workload(*_log_inputs(spark, data_dir))
 
 
 def query_log_best_matches(spark: SparkSession, data_dir: str) -> DataFrame:

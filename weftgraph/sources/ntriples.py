@@ -122,8 +122,8 @@ def write_triple_table(triples: DataFrame, path: str, partition_by_predicate: bo
     """
     writer = triples.write.mode("overwrite")
     if partition_by_predicate:
-        # Cluster each predicate's rows into few files per folder instead of one per task.
-        triples = triples.repartition("p", "s")
+        # Bring each predicate's rows together, in few files per folder; Spark splits large predicates.
+        triples = triples.hint("rebalance", "p")
         writer = triples.write.mode("overwrite").partitionBy("p")
     writer.parquet(path)
 
