@@ -117,6 +117,10 @@ def test_partial_workload_equals_per_query_partial(spark):
         3: [("?x", "<http://ex/advisor>", "<http://ex/prof1>")],
         4: [triples[0]],
         5: [("<http://ex/none>", "<http://ex/advisor>", "<http://ex/prof1>")],
+        # patterns without a common variable, beside constant ones, and beside one that never matches
+        6: [("?x", "<http://ex/advisor>", "?y"), ("?d", "<http://ex/partOf>", "?u"), ("?y", "<http://ex/worksFor>", "?z")],
+        7: [triples[0], ("?x", "<http://ex/advisor>", "?y"), ("<http://ex/none>", "<http://ex/advisor>", "?n")],
+        8: [("?x", "<http://ex/advisor>", "?y"), ("?a", "<http://ex/worksFor>", "?b"), triples[1]],
     }
     pats = spark.createDataFrame(
         [(q, i, *pat) for q, plist in queries.items() for i, pat in enumerate(plist)],
@@ -136,3 +140,16 @@ def test_partial_workload_equals_per_query_partial(spark):
     for q, _, m, _ in want:
         tops[q] = max(tops.get(q, 0), m)
     assert {(r.query_id, r.matched_patterns) for r in best.collect()} == set(tops.items())
+
+
+def test_partial_workload_answers_a_chain_of_thirteen_patterns(spark):
+    from weftgraph.operators.workload_partial import partial_workload
+
+    chain = [(f"?v{i}", f"<p{i}>", f"?v{i + 1}") for i in range(13)]
+    pats = spark.createDataFrame([(1, i, *p) for i, p in enumerate(chain)], "query_id long, pattern_id int, s string, p string, o string")
+    triples = [(f"<n{i}>", f"<p{i}>", f"<n{i + 1}>") for i in range(13)]
+    whole = partial_workload(spark.createDataFrame(triples, SCHEMA), pats).collect()
+    assert [(r.vals, r.matched_patterns, r.is_complete) for r in whole] == [("\t".join(f"<n{i}>" for i in range(14)), 13, True)]
+    torn = partial_workload(spark.createDataFrame(triples[:6] + triples[7:], SCHEMA), pats).collect()
+    ends = [[f"<n{i}>" if i in kept else "" for i in range(14)] for kept in (range(7), range(7, 14))]
+    assert sorted((r.vals, r.matched_patterns, r.is_complete) for r in torn) == sorted(("\t".join(v), 6, False) for v in ends)

@@ -4,14 +4,13 @@ For each connected subset S of the patterns (connected through shared variables)
 solutions of S that no candidate of a neighbouring pattern (outside S, sharing a variable
 with S) can extend are reported with the variables outside S left null and
 ``matched_patterns = |S|``; S = all patterns gives the complete answers. Every subset is a
-join chain followed by anti joins, all unioned in one plan. The number of connected subsets
-grows exponentially with the pattern count, so large pattern sets are refused.
+join chain followed by anti joins, all unioned in one plan, whose size follows the number of
+connected subsets: about n^2 / 2 for a chain of n patterns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,37 +26,30 @@ from weftgraph.operators.bgp import (
     pattern_variables,
     variables_of,
 )
-
-MAX_PATTERNS = 12
-
-
-def _connected(subset: Sequence[int], patterns: Sequence[Pattern]) -> bool:
-    comps = join_order([patterns[i] for i in subset])
-    return len(comps) == 1
+from weftgraph.operators.workload_partial import connected_subsets
 
 
 def _component_partials(triples: DataFrame, pats: list[Pattern], comp: list[int]) -> DataFrame:
     comp_vars = [var_name(v) for v in variables_of([pats[i] for i in comp])]
     parts = []
-    for size in range(len(comp), 0, -1):
-        for subset in combinations(sorted(comp), size):
-            if not _connected(subset, pats):
+    comp = sorted(comp)
+    for members in connected_subsets([set(pattern_variables(pats[i])) for i in comp]):
+        subset, size = [comp[k] for k in members], len(members)
+        sub = [pats[i] for i in subset]
+        rows = bgp(triples, sub)
+        bound = set().union(*(pattern_variables(p) for p in sub))
+        for j in comp:
+            if j in subset:
                 continue
-            sub = [pats[i] for i in subset]
-            rows = bgp(triples, sub)
-            bound = set().union(*(pattern_variables(p) for p in sub))
-            for j in comp:
-                if j in subset:
-                    continue
-                shared = [var_name(v) for v in pattern_variables(pats[j]) if v in bound]
-                if shared:
-                    neighbour = pattern_frame(triples, pats[j]).select(*shared).distinct()
-                    rows = rows.join(neighbour, shared, "left_anti")
-            cols = [
-                (F.col(n) if f"?{n}" in bound else F.lit(None).cast("string")).alias(n)
-                for n in comp_vars
-            ]
-            parts.append(rows.select(*cols, F.lit(size).cast("int").alias("matched_patterns")))
+            shared = [var_name(v) for v in pattern_variables(pats[j]) if v in bound]
+            if shared:
+                neighbour = pattern_frame(triples, pats[j]).select(*shared).distinct()
+                rows = rows.join(neighbour, shared, "left_anti")
+        cols = [
+            (F.col(n) if f"?{n}" in bound else F.lit(None).cast("string")).alias(n)
+            for n in comp_vars
+        ]
+        parts.append(rows.select(*cols, F.lit(size).cast("int").alias("matched_patterns")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -72,8 +64,6 @@ def partial_bgp(triples: DataFrame, patterns: Sequence[Sequence[str]]) -> DataFr
     constant patterns count as matched in every row when the triple exists.
     """
     pats = normalize_patterns(patterns)
-    if len(pats) > MAX_PATTERNS:
-        raise ValueError(f"partial matching enumerates pattern subsets; at most {MAX_PATTERNS} patterns")
     names = [var_name(v) for v in variables_of(pats)]
     spark = triples.sparkSession
     components = join_order(pats)
