@@ -10,15 +10,22 @@ from weftgraph.operators.changes import apply_changes, change_delta
 from weftgraph.plans.inputs import graph, table
 from weftgraph.plans.sql import STATEMENT_RE2, STATEMENTS_CTE, bgp_sql_body
 from weftgraph.plans.streams import STUDENT_TEACHER
+from weftgraph.session import fresh_dir, store_tables
 from weftgraph.sources.changes import rejected_changes as _rejected
 
 # Default point in time of ``triples_as_of``.
 DEFAULT_AS_OF = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 
-def apply_triple_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded triple set with every valid change applied in change-time order."""
-    return apply_changes(graph(spark, data_dir), table(spark, data_dir, "triple_changes"))
+def apply_triple_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The loaded triple set with every valid change applied in change-time order.
+
+    Written to ``triples`` below ``out`` (a new folder without one), beside ``rejected``: the
+    changes with an unknown operation or a malformed statement.
+    """
+    changes = table(spark, data_dir, "triple_changes")
+    tables = {"rejected": _rejected(changes), "triples": apply_changes(graph(spark, data_dir), changes)}
+    return store_tables(spark, tables, out or fresh_dir(spark, "changed-graph"))["triples"]
 
 
 def triples_as_of(spark: SparkSession, data_dir: str, at: datetime = DEFAULT_AS_OF) -> DataFrame:

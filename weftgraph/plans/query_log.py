@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weftgraph.operators.workload import answer_counts, answers_text, evaluate_workload
 from weftgraph.operators.workload_partial import best_workload_matches, partial_workload
 from weftgraph.plans.inputs import graph, table
-from weftgraph.session import cut_lineage, fresh_dir
+from weftgraph.session import cut_lineage, fresh_dir, store_tables
 from weftgraph.sources.ntriples import read_triple_table, write_triple_table
 from weftgraph.sources.query_log import ParsedLog
 from weftgraph.sources.query_log import parse_query_log as _parse
@@ -32,9 +32,15 @@ def _log_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_triple_table(spark, path), patterns
 
 
-def parse_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pattern table of every supported query: (query_id, pattern_id, s, p, o)."""
-    return parsed_log(spark, data_dir).patterns
+def parse_query_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Pattern table of every supported query: (query_id, pattern_id, s, p, o).
+
+    Written to ``patterns`` below ``out`` (a new folder without one), beside ``rejected``: the
+    unsupported queries with their reasons.
+    """
+    log = parsed_log(spark, data_dir)
+    tables = {"rejected": log.rejected, "patterns": log.patterns}
+    return store_tables(spark, tables, out or fresh_dir(spark, "query-log"))["patterns"]
 
 
 def rejected_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +63,15 @@ def query_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _variables(parsed_log(spark, data_dir).patterns)
 
 
-def query_log_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All answers of all supported queries, as (query_id, keys, vals) text rows."""
-    return answers_text(evaluate_workload(*_log_inputs(spark, data_dir)))
+def query_log_answers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """All answers of all supported queries, as (query_id, keys, vals) text rows.
+
+    Written to ``answers`` below ``out`` (a new folder without one), beside ``rejected``: the
+    queries that were skipped, with their reasons.
+    """
+    answers = answers_text(evaluate_workload(*_log_inputs(spark, data_dir)))
+    tables = {"rejected": parsed_log(spark, data_dir).rejected, "answers": answers}
+    return store_tables(spark, tables, out or fresh_dir(spark, "query-answers"))["answers"]
 
 
 def query_log_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
