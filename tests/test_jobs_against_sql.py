@@ -34,6 +34,7 @@ JOBS = {
     "node_dictionary": (loading.node_dictionary, loading.NODE_DICTIONARY_SQL),
     "encode_edges": (loading.encode_edges, loading.ENCODE_EDGES_SQL),
     "decode_triplets": (loading.decode_triplets, loading.DECODE_TRIPLETS_SQL),
+    "predicate_join_selectivity": (loading.predicate_join_selectivity, loading.PREDICATE_JOINS_SQL),
     "predicate_profile": (loading.predicate_profile, loading.PREDICATE_PROFILE_SQL),
     "terminal_vertices": (loading.terminal_vertices, loading.TERMINAL_VERTICES_SQL),
     "vertex_degrees": (loading.vertex_degrees, loading.VERTEX_DEGREES_SQL),

@@ -88,6 +88,28 @@ def predicate_profile(triples: DataFrame) -> DataFrame:
     )
 
 
+def predicate_join_selectivity(triples: DataFrame) -> DataFrame:
+    """Per ordered pair of predicates: the terms they share as subjects, as objects, and from object to subject.
+
+    Columns p1, p2, shared_subjects, shared_objects, path_nodes; pairs that share nothing are left
+    out. Each term is reduced to the predicates it is a subject and an object of. Terms with the
+    same two sets are counted first, so pairs are formed per kind of term, not per term.
+    """
+    ends = triples.select(F.col("s").alias("term"), F.col("p").alias("out"), F.lit(None).cast("string").alias("in"))
+    ends = ends.union(triples.select("o", F.lit(None).cast("string"), "p"))
+    sets = (F.sort_array(F.collect_set(side)).alias(side) for side in ("out", "in"))
+    kinds = ends.groupBy("term").agg(*sets).groupBy("out", "in").agg(F.count("*").alias("n"))
+    counts = {"shared_subjects": ("out", "out"), "shared_objects": ("in", "in"), "path_nodes": ("in", "out")}
+    pairs = [
+        kinds.select(F.explode(left).alias("p1"), right, "n", *(F.lit(name == c).alias(c) for c in counts))
+        .withColumn("p2", F.explode(right))
+        .select("p1", "p2", *(F.when(F.col(c), F.col("n")).otherwise(0).alias(c) for c in counts))
+        for name, (left, right) in counts.items()
+    ]
+    every = pairs[0].union(pairs[1]).union(pairs[2])
+    return every.groupBy("p1", "p2").agg(*(F.sum(c).alias(c) for c in counts))
+
+
 def approx_predicate_distincts(triples: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per predicate, HyperLogLog++ estimates of distinct subjects and objects.
 

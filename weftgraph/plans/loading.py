@@ -81,6 +81,11 @@ def predicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.predicate_profile(graph(spark, data_dir))
 
 
+def predicate_join_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms that each pair of predicates shares: statistics for ordering the joins of a query."""
+    return g.predicate_join_selectivity(graph(spark, data_dir))
+
+
 def approx_predicate_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimates of distinct subjects and objects per predicate."""
     return g.approx_predicate_distincts(graph(spark, data_dir))
@@ -166,6 +171,15 @@ select a.id as src, t.s, t.p, b.id as dst, t.o from t join ids a on a.term = t.s
 PREDICATE_PROFILE_SQL = f"""with {STATEMENTS_CTE}
 select p, count(*) as n_triples, count(distinct s) as n_subjects, count(distinct o) as n_objects
 from t group by p"""
+PREDICATE_JOINS_SQL = f"""with {STATEMENTS_CTE},
+sp as (select distinct s as term, p from t),
+op as (select distinct o as term, p from t),
+pairs as (
+  select a.p as p1, b.p as p2, 1 as ss, 0 as oo, 0 as os from sp a join sp b using (term)
+  union all select a.p, b.p, 0, 1, 0 from op a join op b using (term)
+  union all select a.p, b.p, 0, 0, 1 from op a join sp b using (term))
+select p1, p2, sum(ss)::bigint as shared_subjects, sum(oo)::bigint as shared_objects, sum(os)::bigint as path_nodes
+from pairs group by p1, p2"""
 TERMINAL_VERTICES_SQL = f"""with {STATEMENTS_CTE}
 select distinct o as v from t where o not in (select s from t)"""
 VERTEX_DEGREES_SQL = f"""with {STATEMENTS_CTE},
