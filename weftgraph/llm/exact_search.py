@@ -59,12 +59,13 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     def tiles(table: DataFrame, n: int, name: str) -> DataFrame:
         kept = table.select(F.col("vec_id").cast("long"), F.col("embedding").alias("v")).where("size(v) > 0")
         of = F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-        return kept.groupBy(F.size("v").alias("dim"), of.alias(name)).agg(F.sort_array(F.collect_list(F.struct("vec_id", "v"))).alias(name + "s"))
+        rows = F.sort_array(F.collect_list(F.struct("vec_id", "v"))).alias(f"{name}_rows")
+        return kept.groupBy(F.size("v").alias("dim"), of.alias(name)).agg(rows)
 
     n_query = max(1, -(-queries.count() // QUERY_TILE))
     n_shard = max(spark.sparkContext.defaultParallelism, -(-vectors.count() // SHARD_TILE))
     met = tiles(queries, n_query, "query").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shard - 1))))
-    met = met.join(tiles(vectors, n_shard, "shard"), ["dim", "shard"]).select("dim", "querys", "shards")
+    met = met.join(tiles(vectors, n_shard, "shard"), ["dim", "shard"]).select("dim", "query_rows", "shard_rows")
 
     def matrix(tile: pa.ListScalar, dim: int) -> tuple[np.ndarray, np.ndarray]:
         rows = tile.values

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from weftgraph.session import cut_lineage
 
-#: Kinds in the order in which spans are listed; the last are the terms found from the corpus.
-KINDS = ("email", "ip", "card", "phone", "term", "name")
 #: Shares of an entity's information from which a term is generalised or removed.
 GENERALISE, REMOVE = 0.9, 0.97
 #: Different surroundings in which a term must stand beside an entity before it counts.
@@ -57,7 +55,10 @@ def _found(text: Column, pattern: Column | str, kind: str) -> Column:
     """Places of a pattern's matches: array of (kind, start, end, value, near), near: the words around."""
     marked = F.regexp_replace(text, F.lit(pattern) if isinstance(pattern, str) else pattern, F.lit(f"{MARK}$0{MARK}"))
     # a one-element array gives the parts and their sums a name, so that each is computed once
-    parts = F.transform(F.array(F.split(marked, MARK)), lambda p: F.struct(p.alias("p"), _running_sums(F.transform(p, F.length)).alias("at")))
+    parts = F.transform(
+        F.array(F.split(marked, MARK)),
+        lambda p: F.struct(p.alias("p"), _running_sums(F.transform(p, F.length)).alias("at")),
+    )
 
     def spans(x: Column) -> Column:
         def span(i: Column) -> Column:
@@ -82,14 +83,16 @@ def _digits(value: Column) -> Column:
 
 def _luhn(digits: Column) -> Column:
     """Whether a number of digits passes the Luhn check."""
-    places = F.transform(F.sequence(F.lit(1), F.length(digits)), lambda i: F.substr(F.reverse(digits), i, F.lit(1)).cast("int"))
+    places = F.sequence(F.lit(1), F.length(digits))
+    places = F.transform(places, lambda i: F.substr(F.reverse(digits), i, F.lit(1)).cast("int"))
     doubled = F.transform(places, lambda d, i: F.when(i % 2 == 0, d).when(d > 4, 2 * d - 9).otherwise(2 * d))
     return F.aggregate(doubled, F.lit(0), lambda a, d: a + d) % 10 == 0
 
 
+UP_TO_255 = "^0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])$"
 VALID = {
     "email": lambda v: F.lit(True),
-    "ip": lambda v: F.forall(F.split(v, r"\."), lambda p: F.regexp_like(p, F.lit("^0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])$"))),
+    "ip": lambda v: F.forall(F.split(v, r"\."), lambda p: F.regexp_like(p, F.lit(UP_TO_255))),
     "card": lambda v: F.length(_digits(v)).between(16, 19) & _luhn(_digits(v)),
     "phone": lambda v: F.length(_digits(v)).between(8, 15),
 }
@@ -126,14 +129,16 @@ def revealing_terms(found: DataFrame) -> DataFrame:
     an entity whose surroundings mostly agree is left out, so copies of a text are no evidence.
     """
     entity = F.explode("spans").alias("s")
-    beside = found.where(F.size("spans") > 0).select(entity).select(F.concat("s.kind", F.lit(":"), F.lower("s.value")).alias("entity"), "s.near")
+    name = F.concat("s.kind", F.lit(":"), F.lower("s.value")).alias("entity")
+    beside = found.where(F.size("spans") > 0).select(entity).select(name, "s.near")
     beside = cut_lineage(beside.distinct(), "surroundings")
     entities = beside.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= SURROUNDINGS)
     pairs = beside.select("entity", F.explode(F.array_distinct("near")).alias("term")).groupBy("entity", "term").count()
     pairs = cut_lineage(pairs.where(F.col("count") >= SURROUNDINGS).join(entities, "entity"), "pairs")
     constant = pairs.groupBy("entity").agg(F.count_if(F.col("count") * 2 >= F.col("n_entity")).alias("constant"))
     pairs = pairs.join(constant.where(F.col("constant") <= CONSTANT), "entity")
-    words = found.select(F.explode(F.split(F.lower("text"), WORDS)).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    words = found.select(F.explode(F.split(F.lower("text"), WORDS)).alias("term"))
+    words = words.groupBy("term").agg(F.count("*").alias("n_term"))
     total = F.lit(max(2, beside.count()))
     known = F.least(F.col("count") / F.col("n_term"), F.lit(1.0))
     share = 1 - F.log2(known) / F.log2(F.least(F.col("n_entity") / total, F.lit(0.5)))
@@ -178,7 +183,9 @@ def masked(text: Column, spans: Column) -> Column:
     Spans that overlap become one, named for the first. A null text stays null.
     """
     ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    named = F.transform(F.array(ordered), lambda o: F.struct(o.alias("o"), F.transform(o, lambda s: s["end"]).alias("ends")))
+    named = F.transform(
+        F.array(ordered), lambda o: F.struct(o.alias("o"), F.transform(o, lambda s: s["end"]).alias("ends"))
+    )
 
     def rebuilt(x: Column) -> Column:
         def piece(s: Column, i: Column) -> Column:

@@ -194,7 +194,8 @@ def fit_toxicity(
     known = cut_lineage(known, "labelled")
     words = known.select("id", "bad", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
     counts = words.where("word != ''").groupBy("word").agg(F.sum("bad").alias("n_bad"), F.count("*").alias("n"))
-    suspicious = cut_lineage(counts.where((F.col("n_bad") >= support) & (F.col("n_bad") >= purity * F.col("n"))), "suspicious")
+    suspicious = counts.where((F.col("n_bad") >= support) & (F.col("n_bad") >= purity * F.col("n")))
+    suspicious = cut_lineage(suspicious, "suspicious")
     texts = words.where("bad = 1").join(suspicious, "word").groupBy("id").agg(F.collect_set("word").alias("words"))
     lexicon = learn_lexicon([set(r["words"]) for r in texts.select("words").collect()], support)
     model = ToxicityModel({(term, 0): 0.0 for term in lexicon})
@@ -207,7 +208,8 @@ def fit_toxicity(
                 hits = {hit[2:] for hit in model.hits(text.as_py(), seen)}
                 exact = {hit for hit in hits if hit[1] == 0}  # beside one, near misses prove nothing
                 found += [(*hit, bad) for hit in exact or hits]
-            columns = [pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.string(), pa.int32(), pa.int32()))]
+            kinds = (pa.string(), pa.int32(), pa.int32())
+            columns = [pa.array([x[k] for x in found], kind) for k, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays(columns, ["term", "distance", "bad"])
 
     hits = known.select("text", "bad").mapInArrow(run, "term string, distance int, bad int")

@@ -70,7 +70,8 @@ def grow_forest(vectors: DataFrame, seed: int = 11) -> dict[int, list[Tree]]:
     """TREES trees for each vector length in ``vectors`` (vec_id, v), from a sample of SAMPLE at most."""
     n = max(1, vectors.count())
     share = min(1.0, SAMPLE / n)
-    chosen = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("v").limit(2 * SAMPLE)
+    chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    chosen = vectors.where(chosen).select("v").limit(2 * SAMPLE)
     by_length: dict[int, list[np.ndarray]] = {}
     for v in chosen.toArrow().column(0).to_pylist():
         by_length.setdefault(len(v), []).append(np.array(v))
@@ -133,7 +134,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     nor do vectors of different length. Equal vectors are compared once, as one with their count.
     Rows that repeat a vec_id act as one vector. Other columns are ignored.
     """
-    rows = vectors.select(F.col("vec_id").cast("long"), F.when(usable(F.col("embedding")), F.col("embedding")).alias("v"))
+    v = F.when(usable(F.col("embedding")), F.col("embedding")).alias("v")
+    rows = vectors.select(F.col("vec_id").cast("long"), v)
     equal = rows.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     equal = cut_lineage(equal, "vectors")
     forest = grow_forest(equal)
@@ -145,7 +147,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
             for length in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == length))
                 v = unit(part.column(0).flatten().to_numpy().reshape(-1, length).astype(float))
-                found = [t.leaves_of(v) for t in shared.value.get(length, ())] or [(np.arange(len(v)), np.full(len(v), -length))]
+                alone = [(np.arange(len(v)), np.full(len(v), -length))]  # a length that the sample missed
+                found = [tree.leaves_of(v) for tree in shared.value.get(length, ())] or alone
                 row, leaf = (np.concatenate(x) for x in zip(*found))
                 leaf = leaf[np.lexsort((leaf, row))]
                 ends = np.concatenate(([0], np.bincount(row, minlength=len(v)).cumsum())).astype(np.int32)
@@ -159,7 +162,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     dealt = placed.withColumn("leaf", F.explode("leaves")).join(size, "leaf")
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = dealt.withColumn("other", other).withColumns({"a": F.least("part", "other"), "b": F.greatest("part", "other")})
+    dealt = dealt.withColumn("other", other)
+    dealt = dealt.withColumns({"a": F.least("part", "other"), "b": F.greatest("part", "other")})
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         leaf, a, b = (x.as_py() for x in key)
@@ -188,5 +192,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     found = rows.join(classes, "v", "left")
     component = F.coalesce("component_id", "vec_id")
     return found.select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        (component == F.col("vec_id")).alias("kept"),
     )
