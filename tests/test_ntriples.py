@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from helpers import rows
 
-from weftgraph.sources.ntriples import classify_lines, distinct_triples, read_statements, rejected_lines
+from weftgraph.sources.ntriples import parsed_lines, distinct_triples, read_statements, rejected_lines
 
 # Made-up dump lines covering the spacing and term forms the loader must accept or reject.
 LINES = [
@@ -46,7 +46,7 @@ def test_statements_are_parsed_exactly(spark):
 
 def test_every_line_gets_one_kind(spark):
     frame = _frame(spark, LINES + SKIPPED + REJECTED)
-    kinds = {r.line_id: r.kind for r in classify_lines(frame).collect()}
+    kinds = {r.line_id: r.kind for r in parsed_lines(frame).collect()}
     assert {i for i, k in kinds.items() if k == "statement"} == {i for i, *_ in LINES}
     assert {i for i, k in kinds.items() if k == "skipped"} == {i for i, _ in SKIPPED}
     assert {i for i, k in kinds.items() if k == "rejected"} == {i for i, _ in REJECTED}

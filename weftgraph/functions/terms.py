@@ -62,15 +62,6 @@ def statement_parts(line: Column) -> Column:
     return parts_of_marked(line, mark_statement(line))
 
 
-def statement_terms(line: Column) -> tuple[Column, Column, Column]:
-    """Subject, predicate and object of a statement line; each is '' when the line is no statement."""
-    return (
-        F.regexp_extract(line, STATEMENT, 1),
-        F.regexp_extract(line, STATEMENT, 2),
-        F.regexp_extract(line, STATEMENT, 3),
-    )
-
-
 def is_skipped(line: Column) -> Column:
     """True for blank and comment lines."""
     return line.rlike(SKIPPED)

@@ -55,11 +55,6 @@ def node_dictionary(nodes: DataFrame, num_partitions: int | None = None) -> Data
     )
 
 
-def vertices(dictionary: DataFrame) -> DataFrame:
-    """Vertex table ``(id, attr)``: the dictionary seen as graph vertices."""
-    return dictionary.select("id", F.col("term").alias("attr"))
-
-
 def encode_edges(triples: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Edge list ``(src, dst, p)``: subject and object replaced by their dictionary ids."""
     subj = dictionary.select(F.col("term").alias("s"), F.col("id").alias("src"))

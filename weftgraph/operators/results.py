@@ -30,6 +30,18 @@ def answer_blocks(answers: DataFrame, variables: Sequence[str], complete: Column
     return answers.select(status.alias("status"), F.lit(keys).alias("keys"), _values(variables).alias("vals"))
 
 
+def match_blocks(matches: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """``(status, keys, vals)`` per match of ``partial_bgp``; unbound variables are in neither list."""
+    status = F.when(F.col("is_complete"), "Complete query").otherwise("Incomplete query")
+    keys = F.concat_ws("\t", *(F.when(F.col(v).isNotNull(), F.lit(f"?{v}")) for v in variables))
+    return matches.select(status.alias("status"), keys.alias("keys"), F.concat_ws("\t", *variables).alias("vals"))
+
+
+def write_blocks(blocks: DataFrame, path: str) -> None:
+    """Write each block as three lines of text, status, names and values, replacing an earlier output."""
+    blocks.select(F.concat_ws("\n", "status", "keys", "vals")).write.mode("overwrite").text(path)
+
+
 TSV_OPTIONS = {"sep": "\t", "header": "true", "quote": '"', "escape": '"', "nullValue": ""}
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from weftgraph.operators.bgp import bgp, normalize_patterns
-from weftgraph.session import fresh_dir
+from weftgraph.session import intermediate_dir
 from weftgraph.sources.ntriples import read_triple_table, triples_from_lines, write_triple_table
 
 # Namespaces of the university knowledge graph.
@@ -35,7 +35,7 @@ def stored_graph(spark: SparkSession, data_dir: str, predicates: Iterable[str] |
 
     Every pattern with a constant predicate then scans only that predicate's folder.
     """
-    path = fresh_dir(spark, "graph")
+    path = intermediate_dir(spark, "graph")
     write_triple_table(graph(spark, data_dir, predicates), path)
     return read_triple_table(spark, path)
 

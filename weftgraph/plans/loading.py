@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 from weftgraph.operators import graph as g
 from weftgraph.plans.inputs import RDF_TYPE, graph, stored_graph, table
 from weftgraph.plans.sql import STATEMENTS_CTE, STATEMENT_RE2, SKIPPED_RE2
-from weftgraph.session import fresh_dir
+from weftgraph.session import cut_lineage, fresh_dir
 from weftgraph.sources.ntriples import (
+    REJECTED,
+    STATEMENT,
     distinct_triples,
+    parsed_lines,
     read_statements,
+    read_text_files,
     read_triple_table,
     rejected_lines,
+    with_line_numbers,
     write_triple_table,
 )
 
@@ -26,13 +31,29 @@ from weftgraph.sources.ntriples import (
 def load_graph_store(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Quarantine rejected lines under ``out_dir/rejected`` and write T to ``out_dir/triples``.
 
-    Returns the stored triple table, read back.
+    ``lines`` has the column line; any others (file name, line number) go into the quarantine with
+    it. Every line is parsed once. Returns the stored triple table, read back.
     """
-    rejected_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    write_triple_table(distinct_triples(read_statements(lines)), f"{out_dir}/triples")
+    return _store_parsed(spark, cut_lineage(parsed_lines(lines), "parsed"), out_dir)
+
+
+def _store_parsed(spark: SparkSession, parsed: DataFrame, out_dir: str) -> DataFrame:
+    rejected = parsed.filter(F.col("kind") == REJECTED).drop("s", "p", "o", "kind")
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    write_triple_table(distinct_triples(parsed.filter(F.col("kind") == STATEMENT)), f"{out_dir}/triples")
     return read_triple_table(spark, f"{out_dir}/triples")
 
 
+def load_text_dumps(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load all N-Triples text files below ``folder`` into a triple table, which is returned.
+
+    Writes ``triples`` and ``rejected`` (file_name, line_no, line) below ``out_dir``, replacing an
+    earlier load; without ``out_dir`` into a new folder.
+    """
+    parsed = cut_lineage(parsed_lines(read_text_files(spark, folder)), "parsed")
+    return _store_parsed(spark, with_line_numbers(parsed), out_dir or fresh_dir(spark, "graph"))
+
+
 def load_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse all lines into the distinct triple set and store it as the graph table."""
     return load_graph_store(spark, table(spark, data_dir, "nt_lines"), fresh_dir(spark, "graph"))
@@ -88,7 +109,7 @@ def predicate_join_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_predicate_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimates of distinct subjects and objects per predicate."""
-    return g.approx_predicate_distincts(graph(spark, data_dir))
+    return g.approx_predicate_distincts(read_statements(table(spark, data_dir, "nt_lines")))
 
 
 def terminal_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,12 @@ from weftgraph.operators import dataflow as df_ops
 from weftgraph.operators.partial import best_matches as _best
 from weftgraph.operators.partial import partial_bgp
 from weftgraph.operators.results import answer_blocks as _blocks
-from weftgraph.operators.results import read_tsv, to_long, write_tsv
-from weftgraph.plans.inputs import answer, stored_graph, un
+from weftgraph.operators.results import match_blocks, read_tsv, to_long, write_blocks, write_tsv
+from weftgraph.plans.inputs import answer, stored_graph, table, un
+from weftgraph.plans.loading import load_graph_store
 from weftgraph.plans.patterns import ADVISOR_PATH2, ADVISOR_PATH3
 from weftgraph.plans.sql import STATEMENTS_CTE
-from weftgraph.session import fresh_dir
+from weftgraph.session import cut_lineage, fresh_dir
 from weftgraph.operators.dataflow import message_passing_bgp as _message_passing
 
 ADVISOR_TEACHES = [("?x", un("advisor"), "?p"), ("?p", un("teacherOf"), "?c")]
@@ -145,6 +146,19 @@ def write_answers_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tsv(spark, out, ["x", "p", "d"])
 
 
+def stored_graph_answer_file(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the whole graph, answer the advisor/teaches workload from it and write the matches as text.
+
+    The graph goes to ``graph`` and the blocks of complete and incomplete matches to ``answers``
+    below ``out`` (a new folder without one), replacing those of an earlier run.
+    """
+    out = out or fresh_dir(spark, "answer-file")
+    triples = load_graph_store(spark, table(spark, data_dir, "nt_lines"), f"{out}/graph")
+    blocks = cut_lineage(match_blocks(partial_bgp(triples, ADVISOR_TEACHES), ["x", "p", "c"]), "blocks")
+    write_blocks(blocks, f"{out}/answers")
+    return blocks
+
+
 # Reference SQL.
 _W_CTE = f"""{STATEMENTS_CTE},
 cand as (
@@ -212,3 +226,7 @@ MESSAGE_PASSING_SQL = f"""with {STATEMENTS_CTE}
 select distinct a.s as x, a.o as p, b.o as d, c.o as u from t a, t b, t c
 where a.p = '{un("advisor")}' and b.p = '{un("worksFor")}' and c.p = '{un("subOrganizationOf")}'
   and b.s = a.o and c.s = b.o"""
+ANSWER_FILE_SQL = f"""with {_PARTS_CTE}
+select case when matched_patterns = 2 then 'Complete query' else 'Incomplete query' end as status,
+  concat_ws(chr(9), case when x is not null then '?x' end, '?p', case when c is not null then '?c' end) as keys,
+  concat_ws(chr(9), x, p, c) as vals from parts"""

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from weftgraph.operators.changes import KEY, latest_changes
+from weftgraph.operators.query_shapes import query_shapes
 from weftgraph.operators.workload import answer_counts, answers_text, evaluate_workload
 from weftgraph.operators.workload_partial import best_workload_matches, partial_workload
 from weftgraph.plans.inputs import graph, table
-from weftgraph.session import cut_lineage, fresh_dir, store_tables
-from weftgraph.sources.ntriples import read_triple_table, write_triple_table
+from weftgraph.session import cut_lineage, fresh_dir, intermediate_dir, store_tables
+from weftgraph.sources.changes import ADD, valid_changes
+from weftgraph.sources.ntriples import read_statements, write_triple_table
 from weftgraph.sources.query_log import ParsedLog
 from weftgraph.sources.query_log import parse_query_log as _parse
 from weftgraph.sources.query_log import query_variables as _variables
@@ -20,16 +24,17 @@ def parsed_log(spark: SparkSession, data_dir: str) -> ParsedLog:
     return _parse(table(spark, data_dir, "query_lines"), table(spark, data_dir, "prefixes"))
 
 
-def _log_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _log_inputs(spark: SparkSession, data_dir: str, triples: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The graph and the pattern table of all supported queries, each parsed once and stored.
 
-    Only triples whose predicate some query uses are kept, split by predicate.
+    Only triples whose predicate some query uses are kept, split by predicate. ``triples`` takes
+    the place of the graph; its columns beside s, p and o are kept.
     """
     patterns = cut_lineage(parsed_log(spark, data_dir).patterns, "patterns")
-    path = fresh_dir(spark, "graph")
-    triples = graph(spark, data_dir).join(patterns.select("p").distinct(), "p", "left_semi")
-    write_triple_table(triples.select("s", "p", "o"), path)
-    return read_triple_table(spark, path), patterns
+    path = intermediate_dir(spark, "graph")
+    triples = graph(spark, data_dir) if triples is None else triples
+    write_triple_table(triples.join(patterns.select("p").distinct(), "p", "left_semi"), path)
+    return spark.read.parquet(path).select(*triples.columns), patterns
 
 
 def parse_query_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -77,7 +82,7 @@ def query_log_answers(spark: SparkSession, data_dir: str, out: str | None = None
 def query_log_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of answers of every supported query, zero included."""
     triples, patterns = _log_inputs(spark, data_dir)
-    result = evaluate_workload(triples, patterns)
+    result = evaluate_workload(triples, patterns, counting=True)
     return answer_counts(result, patterns)
 
 
@@ -100,3 +105,47 @@ def query_log_partial_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_log_best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per supported query, its largest partial or complete matches."""
     return best_workload_matches(query_log_partial_matches(spark, data_dir))
+
+
+def query_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged queries that ask the same under other variable names: (first_query_id, n_queries, n_answers).
+
+    Only the first query of each shape is evaluated.
+    """
+    triples, patterns = _log_inputs(spark, data_dir)
+    shapes = query_shapes(patterns).groupBy("shape")
+    shapes = shapes.agg(F.min("query_id").alias("query_id"), F.count("*").alias("n_queries"))
+    shapes = cut_lineage(shapes.select("query_id", "n_queries"), "shapes")
+    first = patterns.join(shapes, "query_id", "left_semi")
+    counts = answer_counts(evaluate_workload(triples, first, counting=True), first)
+    return shapes.join(counts, "query_id").select(F.col("query_id").alias("first_query_id"), "n_queries", "n_answers")
+
+
+def query_log_answer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers of logged queries that the change feed adds or takes away: (query_id, keys, vals, change).
+
+    The log is answered once, over the triples from before and after the changes together. An
+    answer with a removed triple held only before, one with an added triple holds only after, and
+    one with both never held.
+    """
+    changes = latest_changes(valid_changes(table(spark, data_dir, "triple_changes"))).select(*KEY, "op")
+    before = graph(spark, data_dir).withColumn("_before", F.lit(True))
+    after = F.coalesce(F.col("op") == ADD, F.lit(True))
+    change = F.when(F.col("_before").isNull(), "gained").when(~after, "lost")
+    both = before.join(changes, KEY, "full_outer").where(F.col("_before") | after)
+    both = both.select(*KEY, F.array_compact(F.array(change)).alias("marks"))
+    answers = answers_text(evaluate_workload(*_log_inputs(spark, data_dir, both)))
+    return answers.where(F.size("marks") == 1).select("query_id", "keys", "vals", F.col("marks")[0].alias("change"))
+
+
+def query_file_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each logged query and dump file, how many answers need the file: (query_id, file_name, n_answers).
+
+    An answer needs a file if one of its triples is stated nowhere else.
+    """
+    statements = read_statements(table(spark, data_dir, "nt_lines"))
+    low, high = F.min("file_name"), F.max("file_name")
+    triples = statements.groupBy(*KEY).agg(F.array_compact(F.array(F.when(low == high, low))).alias("marks"))
+    result = evaluate_workload(*_log_inputs(spark, data_dir, triples), counting=True)
+    needed = result.rows.select("query_id", F.explode("marks").alias("file_name"), "w")
+    return needed.groupBy("query_id", "file_name").agg(F.sum("w").alias("n_answers"))

@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_intermediate: list[str] = []
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory, set to a temporary folder only for local sessions."""
@@ -35,6 +37,25 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def intermediate_dir(spark: SparkSession, purpose: str) -> str:
+    """A new folder like ``fresh_dir`` that ``remove_intermediates`` deletes."""
+    _intermediate.append(fresh_dir(spark, purpose))
+    return _intermediate[-1]
+
+
+def remove_intermediates(spark: SparkSession) -> int:
+    """Delete the intermediate tables that jobs of this process have written; returns their number.
+
+    Results are read lazily from them, so call this only after the results have been used or stored.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _intermediate:
+        path = jvm.org.apache.hadoop.fs.Path(_intermediate.pop())
+        removed += path.getFileSystem(conf).delete(path, True)
+    return removed
+
+
 def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` once as parquet under the checkpoint folder and continue from the copy.
 
@@ -42,7 +63,7 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     once to count, once to write); later steps, and retries after a lost executor, read the
     stored copy instead of recomputing its lineage.
     """
-    path = fresh_dir(df.sparkSession, purpose)
+    path = intermediate_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weftgraph.functions.terms import is_skipped, mark_statement, parts_of_marked, statement_parts
@@ -20,21 +20,21 @@ SKIPPED = "skipped"
 REJECTED = "rejected"
 
 
-def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``s, p, o`` (null unless a statement) and ``kind`` ('statement', 'skipped', 'rejected')."""
-    parsed = lines.withColumn("_parts", statement_parts(F.col(line_col)))
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``s, p, o`` (null unless a statement) and ``kind``: statement, skipped or rejected.
+
+    Only rejected lines keep their text in ``line``.
+    """
+    marked = lines.withColumn("_m", mark_statement(F.col("line")))
+    parsed = marked.withColumn("_parts", parts_of_marked(F.col("line"), F.col("_m")))
     kind = (
         F.when(F.col("_parts").isNotNull(), F.lit(STATEMENT))
-        .when(is_skipped(F.col(line_col)), F.lit(SKIPPED))
+        .when(is_skipped(F.col("line")), F.lit(SKIPPED))
         .otherwise(F.lit(REJECTED))
     )
-    return parsed.select(
-        *lines.columns,
-        F.col("_parts")[0].alias("s"),
-        F.col("_parts")[1].alias("p"),
-        F.col("_parts")[2].alias("o"),
-        kind.alias("kind"),
-    )
+    terms = [F.col("_parts")[i].alias(name) for i, name in enumerate("spo")]
+    parsed = parsed.select(*lines.columns, *terms, kind.alias("kind"))
+    return parsed.withColumn("line", F.when(F.col("kind") == REJECTED, F.col("line")))
 
 
 def _mentions_any(line: Column, predicates: Iterable[str]) -> Column:
@@ -55,7 +55,6 @@ def read_statements(lines: DataFrame, predicates: Iterable[str] | None = None) -
         predicates = list(predicates)
         lines = lines.filter(_mentions_any(F.col("line"), predicates))
     keep = [c for c in ("line_id", "file_name", "line_no") if c in lines.columns]
-    lines = _spread(lines)
     # The regex runs once per line in the projection; the generator then emits one row for a
     # statement and none otherwise, and later filters on s/p/o stay above it.
     marked = lines.select(*keep, "line", mark_statement(F.col("line")).alias("_m"))
@@ -68,20 +67,6 @@ def read_statements(lines: DataFrame, predicates: Iterable[str] | None = None) -
     return out
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Give parsing at least one task per core when the input arrives in few, large splits.
-
-    Large inputs already have many splits and are left alone; a small table stored as one
-    row group would otherwise be parsed by one core.
-    """
-    if lines.isStreaming:
-        return lines
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < target:
-        return lines.repartition(target)
-    return lines
-
-
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither statements nor blank/comment lines, text unchanged (quarantine)."""
     return lines.filter(statement_parts(F.col("line")).isNull() & ~is_skipped(F.col("line"))).select(
@@ -99,19 +84,33 @@ def triples_from_lines(lines: DataFrame, predicates: Iterable[str] | None = None
     return distinct_triples(read_statements(lines, predicates))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw line table stored as parquet ``(line_id, file_name, line_no, line)``."""
-    return spark.read.parquet(path)
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """All text files below ``path`` as (file_name, block, at, line), one row per text line.
 
+    ``block`` is where a line's part of the file starts and ``at`` grows from line to line within
+    it; ``with_line_numbers`` makes line numbers of them. Large files are read in parts, in parallel.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
+    )
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw ``.nt`` text files as ``(file_name, line)`` rows, one per text line.
 
-    Lines keep a trailing CR, which the grammar removes. Text splits are read in parallel;
-    nothing is numbered globally, so the read stays a narrow scan.
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """``lines`` with line_no, from 1 in each file, in place of block and at.
+
+    ``lines`` are all lines of ``read_text_files``, stored, since a second read may number them
+    differently. One row for each part of a file is all that is sorted.
     """
-    text = spark.read.option("lineSep", "\n").text(path)
-    return text.select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    parts = lines.groupBy("file_name", "block").agg(F.min("at").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    line_no = (F.col("_before") + F.col("at") - F.col("_first") + 1).alias("line_no")
+    kept = [c for c in lines.columns if c not in ("file_name", "block", "at")]
+    return lines.join(parts, ["file_name", "block"]).select("file_name", line_no, *kept)
 
 
 def write_triple_table(triples: DataFrame, path: str, partition_by_predicate: bool = True) -> None:
@@ -131,8 +130,3 @@ def write_triple_table(triples: DataFrame, path: str, partition_by_predicate: bo
 def read_triple_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored triple table back in ``(s, p, o)`` column order."""
     return spark.read.parquet(path).select("s", "p", "o")
-
-
-def format_statement(s: Column, p: Column, o: Column) -> Column:
-    """One canonical N-Triples line ``s p o .`` for three term columns."""
-    return F.concat_ws(" ", s, p, o, F.lit("."))
