@@ -42,6 +42,7 @@ JOBS = {
     "by_predicate": (loading.write_triples_by_predicate, loading.TRIPLES_SQL),
     "repeated_statements": (loading.repeated_statement_report, loading.REPEATED_STATEMENTS_SQL),
     "file_line_counts": (loading.file_line_count_check, loading.FILE_LINE_COUNT_SQL),
+    "answer_file": (matching.stored_graph_answer_file, matching.ANSWER_FILE_SQL),
     "candidates": (matching.candidate_matches, matching.CANDIDATES_SQL),
     "pruned_edges": (matching.pruned_graph_edges, matching.PRUNED_EDGES_SQL),
     "pruned_sources": (matching.pruned_graph_sources, matching.PRUNED_SOURCES_SQL),

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from helpers import rows
 
-from weftgraph.sources.ntriples import parsed_lines, distinct_triples, read_statements, rejected_lines
+from weftgraph.plans.loading import load_text_dumps
+from weftgraph.session import cut_lineage, remove_intermediates
+from weftgraph.sources.ntriples import distinct_triples, parsed_lines, read_statements, rejected_lines
 
 # Made-up dump lines covering the spacing and term forms the loader must accept or reject.
 LINES = [
@@ -77,3 +79,32 @@ def test_long_literal_parses(spark):
     frame = _frame(spark, [(1, f"<a> <title> {title} .")])
     got = read_statements(frame).collect()
     assert len(got) == 1 and got[0].o == title
+
+
+def test_text_dumps_load_with_line_numbers_and_replace_an_earlier_load(spark, tmp_path):
+    # made-up dump files, read in parts of a few bytes, with each kind of line end
+    (tmp_path / "in" / "more").mkdir(parents=True)
+    (tmp_path / "in" / "a.nt").write_bytes(b"<a> <p> <b> .\n# note\n\nbroken one\n" + b"<a> <p> <c> .\r\n" * 9 + b"broken two")
+    (tmp_path / "in" / "more" / "b.nt").write_bytes(b"<a> <p> <b> .\r<a> <q> <b> .\n<a> <p>\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "40")
+    try:
+        got = load_text_dumps(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    finally:
+        spark.conf.set(key, before)
+    assert rows(got) == [("<a>", "<p>", "<b>"), ("<a>", "<p>", "<c>"), ("<a>", "<q>", "<b>")]
+    bad = spark.read.parquet(str(tmp_path / "out" / "rejected")).collect()
+    found = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in bad)
+    assert found == [("a.nt", 4, "broken one"), ("a.nt", 14, "broken two"), ("b.nt", 3, "<a> <p>")]
+    again = load_text_dumps(spark, str(tmp_path / "in" / "more"), str(tmp_path / "out"))
+    assert rows(again) == [("<a>", "<p>", "<b>"), ("<a>", "<q>", "<b>")]
+
+
+def test_intermediate_tables_are_removed_on_request(spark):
+    from pathlib import Path
+
+    stored = cut_lineage(spark.range(3), "short-lived")
+    folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
+    assert folder.exists() and remove_intermediates(spark) >= 1
+    assert not folder.exists() and remove_intermediates(spark) == 0

@@ -153,3 +153,75 @@ def test_partial_workload_answers_a_chain_of_thirteen_patterns(spark):
     torn = partial_workload(spark.createDataFrame(triples[:6] + triples[7:], SCHEMA), pats).collect()
     ends = [[f"<n{i}>" if i in kept else "" for i in range(14)] for kept in (range(7), range(7, 14))]
     assert sorted((r.vals, r.matched_patterns, r.is_complete) for r in torn) == sorted(("\t".join(v), 6, False) for v in ends)
+
+
+def test_canonical_text_is_equal_exactly_for_renamed_queries():
+    from itertools import permutations, product
+
+    from weftgraph.operators.query_shapes import canonical_text
+
+    def alike(a, b):
+        names = [sorted({t for s, _, o in x for t in (s, o) if t.startswith("?")}) for x in (a, b)]
+        maps = (dict(zip(names[0], order)) for order in permutations(names[1]))
+        return len(names[0]) == len(names[1]) and any(
+            {(m.get(s, s), p, m.get(o, o)) for s, p, o in a} == b for m in maps
+        )
+
+    rnd = random.Random(5)
+    queries = [
+        frozenset((f"?{rnd.choice('abcd')}", rnd.choice(["<p>", "<p>", "<q>"]), rnd.choice(["?a", "?b", "?c", "?d", "<k>"])) for _ in range(n))
+        for n in (1, 2, 3, 4, 5) for _ in range(12)
+    ]
+    # two triangles and one hexagon: all variables stand in places of the same kind
+    rings = [["abc", "def"], ["bdf", "ace"], ["abcdef"], ["fdbace"]]
+    queries += [frozenset((f"?{a}", "<p>", f"?{b}") for r in ring for a, b in zip(r, r[1:] + r[0])) for ring in rings]
+    texts = [canonical_text(q) for q in queries]
+    for (a, x), (b, y) in product(zip(queries, texts), repeat=2):
+        assert (x == y) == alike(a, b), (a, b)
+    star = [frozenset(("?x", "<p>", f"?{name}{i}") for i in range(12)) for name in "yz"]
+    assert canonical_text(star[0]) == canonical_text(star[1])
+
+
+def _small_folder(spark, path):
+    """Made-up dump lines in three files, changes to them and a query log."""
+    triples = random_graph(6)
+    rnd = random.Random(6)
+    lines = [(f"f{rnd.randrange(3)}", i, " ".join(t) + " .") for i, t in enumerate(triples + triples[:5])]
+    frame = spark.createDataFrame([(i, f, i, line) for f, i, line in lines], "line_id long, file_name string, line_no int, line string")
+    frame.write.parquet(f"{path}/nt_lines.parquet")
+    changes = [(i, i, "delete", " ".join(t) + " .") for i, t in enumerate(triples[::4])]
+    changes += [(90 + i, 90 + i, "add", f"<http://ex/st{i}> <http://ex/advisor> <http://ex/prof1> .") for i in range(3)]
+    frame = spark.createDataFrame(changes, "change_id long, at long, op string, statement string")
+    times = ["timestamp_seconds(at) changed_at", "timestamp_seconds(at) received_at"]
+    frame.selectExpr("change_id", "op", "statement", *times).write.parquet(f"{path}/triple_changes.parquet")
+    _log(spark).write.parquet(f"{path}/query_lines.parquet")
+    spark.createDataFrame(SHARED_PREFIXES, "prefix string, iri string").write.parquet(f"{path}/prefixes.parquet")
+    return lines
+
+
+def test_answer_changes_and_file_dependencies_equal_answering_twice(spark, tmp_path):
+    from weftgraph.plans import changes, query_log
+    from weftgraph.plans.inputs import graph
+
+    data = str(tmp_path)
+    lines = _small_folder(spark, data)
+    pats = _parsed(spark).patterns
+
+    def answers(triples):
+        return set(rows(answers_text(evaluate_workload(triples, pats))))
+
+    before, after = answers(graph(spark, data)), answers(changes.apply_triple_changes(spark, data))
+    want = {(*a, "gained") for a in after - before} | {(*a, "lost") for a in before - after}
+    got = rows(query_log.query_log_answer_changes(spark, data))
+    assert set(got) == want and len(got) == len(want) and {c for *_, c in want} == {"gained", "lost"}
+
+    needed = {}
+    for name in ("f0", "f1", "f2"):
+        rest = {tuple(line[:-2].split(" ")) for f, _, line in lines if f != name}
+        for query_id, *_ in before - answers(spark.createDataFrame(sorted(rest), SCHEMA)):
+            needed[query_id, name] = needed.get((query_id, name), 0) + 1
+    assert {(q, f): n for q, f, n in rows(query_log.query_file_dependencies(spark, data))} == needed
+
+    report = rows(query_log.query_shape_report(spark, data))
+    n = {q: sum(a[0] == q for a in before) for q in (1, 2, 8)}
+    assert report == [(1, 2, n[1]), (2, 1, n[2]), (8, 1, n[8])]

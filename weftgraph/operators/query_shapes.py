@@ -13,6 +13,9 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from weftgraph.operators.workload import gathered
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -66,12 +69,10 @@ def canonical_text(patterns: Patterns) -> str:
 
 
 def query_shapes(patterns: DataFrame) -> DataFrame:
-    """(query_id, shape) for every query of ``patterns`` (query_id, s, p, o)."""
+    """(query_id, shape) for every query of ``patterns`` (query_id, pattern_id, s, p, o)."""
 
-    def shape(rows: pd.DataFrame) -> pd.DataFrame:
-        text = canonical_text(frozenset(zip(rows["s"], rows["p"], rows["o"])))
-        return pd.DataFrame({"query_id": rows["query_id"].iloc[:1], "shape": [text]})
+    @F.pandas_udf("string")
+    def shape(s: pd.Series, p: pd.Series, o: pd.Series) -> pd.Series:
+        return pd.Series([canonical_text(frozenset(zip(*terms))) for terms in zip(s, p, o)])
 
-    return patterns.select("query_id", "s", "p", "o").groupBy("query_id").applyInPandas(
-        shape, "query_id long, shape string"
-    )
+    return gathered(patterns, "s", "p", "o").select("query_id", shape("s", "p", "o").alias("shape"))
