@@ -180,6 +180,15 @@ def test_personal_data_spans_terms_and_masks(spark):
     assert all("orblatt" not in found[len(base) + i]["clean"] for i in range(5))
 
 
+def test_copies_do_not_hide_a_revealing_name(spark):
+    """The name and its address are made up."""
+    place = ["met {} at noon", "wrote to {} twice", "asked {} for help", "thanked {} again", "paid {} back"]
+    ends = ["about rain", "on monday", "under trees", "without shoes", "despite snow"]
+    texts = [f"{p.format('Zorblatt')} zor@mail.example.com {q}" for p, q in zip(place, ends)]
+    spans = personal_data.personal_spans(docs(spark, texts * 3)).select("spans").collect()
+    assert len(spans) == 15 and all("Zorblatt" in {s["value"] for s in r["spans"] if s["kind"] == "name"} for r in spans)
+
+
 def test_toxicity_finds_misspellings_and_spares_quotations(spark):
     """The insults are made-up words."""
     automaton = LexiconAutomaton(["grumblor", "snarv"])

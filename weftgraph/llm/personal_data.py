@@ -8,6 +8,8 @@ higher one removed. All steps are DataFrame expressions and joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ SURROUNDINGS = 3
 CONSTANT = 3
 #: Words on each side of an entity that count as beside it.
 BESIDE = 4
+#: Words on each side of a place that make up its surroundings; places with equal ones are copies.
+AROUND = 4
+#: One in so many texts is searched first for terms that are too frequent to reveal anything.
+SAMPLED = 64
 MARK, JOINT, DOT, OTHER = "\x01", "\x03", "\x04", "\x05"
 
 LOCAL = rf"A-Za-z0-9._%+{DOT}-"
@@ -52,7 +58,7 @@ def _running_sums(numbers: Column, width: int = 256) -> Column:
 
 
 def _found(text: Column, pattern: Column | str, kind: str) -> Column:
-    """Places of a pattern's matches: array of (kind, start, end, value, near), near: the words around."""
+    """Places of a pattern's matches: array of (kind, start, end, value)."""
     marked = F.regexp_replace(text, F.lit(pattern) if isinstance(pattern, str) else pattern, F.lit(f"{MARK}$0{MARK}"))
     # a one-element array gives the parts and their sums a name, so that each is computed once
     parts = F.transform(
@@ -63,12 +69,9 @@ def _found(text: Column, pattern: Column | str, kind: str) -> Column:
     def spans(x: Column) -> Column:
         def span(i: Column) -> Column:
             value, start = F.get(x["p"], i), F.get(x["at"], i)
-            left = F.slice(F.reverse(F.split(F.right(F.get(x["p"], i - 1), F.lit(80)), WORDS)), 1, BESIDE + 1)
-            right = F.slice(F.split(F.left(F.get(x["p"], i + 1), F.lit(80)), WORDS), 1, BESIDE + 1)
-            near = F.filter(F.concat(left, right), lambda w: F.length(w) > 2)
             return F.struct(
                 F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"),
-                value.alias("value"), F.transform(near, F.lower).alias("near"),
+                value.alias("value"),
             )
 
         odd = F.filter(F.sequence(F.lit(0), F.size(x["p"]) - 1), lambda i: i % 2 == 1)
@@ -117,7 +120,59 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(*kinds)
 
 
-SPANS = "array<struct<kind:string,start:int,end:int,value:string,near:array<string>>>"
+SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
+
+
+def _around(words: Column, i: Column) -> Column:
+    """Hash of the words around place ``i`` (from 0); copies of a passage have equal ones."""
+    first = F.greatest(i - AROUND, F.lit(0))
+    return F.xxhash64(F.slice(words, first + 1, i + AROUND + 1 - first), i - first)
+
+
+def _term_places(text: Column) -> Column:
+    """Every word of a text with its surroundings: array of (term, around)."""
+    words = F.array(F.array_remove(F.split(F.lower(text), WORDS), ""))
+    return F.flatten(
+        F.transform(words, lambda w: F.transform(w, lambda t, i: F.struct(t.alias("term"), _around(w, i).alias("around"))))
+    )
+
+
+def _entity_places(text: Column, spans: Column) -> Column:
+    """Every entity of a text: array of (entity, around, beside), beside: (term, around) of the words next to it."""
+
+    def bounds(s: Column) -> Column:
+        # the entity's hash in letters only, so that it stays one word
+        name = F.translate(F.hex(F.xxhash64(s["kind"], F.lower(s["value"]))), "0123456789", "GHIJKLMNOP")
+        return F.concat(F.lit(f" {MARK}"), name, F.lit(" "), s["value"], F.lit(f" {MARK} "))
+
+    marked = _replaced(text, spans, bounds)
+    tokens = F.array_remove(F.split(F.lower(marked), rf"[^\p{{L}}{MARK}]+"), "")
+    parts = F.transform(
+        F.array(tokens),
+        lambda t: F.struct(
+            F.filter(t, lambda w: ~F.startswith(w, F.lit(MARK))).alias("words"),
+            F.filter(
+                F.transform(t, lambda w, i: F.struct(w.alias("name"), i.alias("at"))),
+                lambda m: F.startswith(m["name"], F.lit(MARK)),
+            ).alias("marks"),
+        ),
+    )
+
+    def places(x: Column) -> Column:
+        def place(m: Column, k: Column) -> Column:
+            # the marks before a place are no words of the text
+            first, after = m["at"] - k, F.get(x["marks"], k + 1)["at"] - k - 1
+            near = F.concat(*(F.array(first - n, after + n - 1) for n in range(1, BESIDE + 1)))
+            near = F.filter(near, lambda j: (j >= 0) & (j < F.size(x["words"])))
+            near = F.transform(
+                near, lambda j: F.struct(F.get(x["words"], j).alias("term"), _around(x["words"], j).alias("around"))
+            )
+            near = F.filter(near, lambda w: F.length(w["term"]) > 2)
+            return F.struct(m["name"].alias("entity"), _around(x["words"], first).alias("around"), near.alias("beside"))
+
+        return F.filter(F.transform(x["marks"], place), lambda p: p["entity"] != MARK)
+
+    return F.flatten(F.transform(parts, places))
 
 
 def revealing_terms(found: DataFrame) -> DataFrame:
@@ -125,23 +180,37 @@ def revealing_terms(found: DataFrame) -> DataFrame:
 
     With P(e) an entity's part of all surroundings and P(e | t) its part of all places of term t,
     the term reveals 1 - log P(e | t) / log P(e) of the entity's information: nothing if the term
-    stands anywhere, all if it stands only beside the entity. Equal surroundings count once, and
-    an entity whose surroundings mostly agree is left out, so copies of a text are no evidence.
+    stands anywhere, all if it stands only beside the entity. Places with equal surroundings count
+    once, those of entities and those of terms, so copies of a text change nothing. An entity whose
+    surroundings mostly agree is left out.
     """
-    entity = F.explode("spans").alias("s")
-    name = F.concat("s.kind", F.lit(":"), F.lower("s.value")).alias("entity")
-    beside = found.where(F.size("spans") > 0).select(entity).select(name, "s.near")
+    beside = found.where(F.size("spans") > 0).withColumn("text", F.translate("text", MARK, OTHER))
+    beside = beside.select(F.inline(_entity_places(F.col("text"), F.col("spans"))))
     beside = cut_lineage(beside.distinct(), "surroundings")
-    entities = beside.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= SURROUNDINGS)
-    pairs = beside.select("entity", F.explode(F.array_distinct("near")).alias("term")).groupBy("entity", "term").count()
-    pairs = cut_lineage(pairs.where(F.col("count") >= SURROUNDINGS).join(entities, "entity"), "pairs")
-    constant = pairs.groupBy("entity").agg(F.count_if(F.col("count") * 2 >= F.col("n_entity")).alias("constant"))
+    places = beside.select("entity", "around").distinct()
+    entities = places.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= SURROUNDINGS)
+    pairs = beside.select("entity", F.col("around").alias("place"), F.explode("beside").alias("t"))
+    pairs = pairs.groupBy("entity", "t.term").agg(
+        F.count_distinct("t.around").alias("count"), F.count_distinct("place").alias("places")
+    )
+    pairs = cut_lineage(pairs.where(F.col("places") >= SURROUNDINGS).join(entities, "entity"), "pairs")
+    constant = pairs.groupBy("entity").agg(F.count_if(F.col("places") * 2 >= F.col("n_entity")).alias("constant"))
     pairs = pairs.join(constant.where(F.col("constant") <= CONSTANT), "entity")
-    words = found.select(F.explode(F.split(F.lower("text"), WORDS)).alias("term"))
-    words = words.groupBy("term").agg(F.count("*").alias("n_term"))
-    total = F.lit(max(2, beside.count()))
+    part = F.least(F.col("n_entity") / F.lit(max(2, places.count())), F.lit(0.5))
+    # with more places than this a term's share is below GENERALISE
+    most = F.max(F.ceil(F.col("count") / F.pow(part, F.lit(1 - GENERALISE)))).alias("most")
+    rare = cut_lineage(pairs.groupBy("term").agg(most), "candidates")
+
+    def counted(texts: DataFrame, terms: DataFrame) -> DataFrame:
+        each = texts.select(F.inline(_term_places(F.col("text")))).join(terms, "term", "left_semi")
+        return each.distinct().groupBy("term").agg(F.count("*").alias("n_term"))
+
+    sample = counted(found.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0), rare)
+    frequent = sample.join(rare, "term").where(F.col("n_term") > F.col("most"))
+    rare = cut_lineage(rare.join(frequent, "term", "left_anti"), "rare")
+    words = counted(found, rare)
     known = F.least(F.col("count") / F.col("n_term"), F.lit(1.0))
-    share = 1 - F.log2(known) / F.log2(F.least(F.col("n_entity") / total, F.lit(0.5)))
+    share = 1 - F.log2(known) / F.log2(part)
     terms = pairs.join(words, "term").groupBy("term").agg(F.max(share).alias("share"))
     return cut_lineage(terms.where(F.col("share") >= GENERALISE), "terms")
 
@@ -182,7 +251,16 @@ def masked(text: Column, spans: Column) -> Column:
 
     Spans that overlap become one, named for the first. A null text stays null.
     """
-    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    return _replaced(
+        text,
+        spans,
+        lambda s: F.when(s["kind"] == "name", "").otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))),
+    )
+
+
+def _replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """``text`` with each span replaced by its label; spans that overlap become one, the first."""
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"], s["value"])))
     named = F.transform(
         F.array(ordered), lambda o: F.struct(o.alias("o"), F.transform(o, lambda s: s["end"]).alias("ends"))
     )
@@ -190,8 +268,8 @@ def masked(text: Column, spans: Column) -> Column:
     def rebuilt(x: Column) -> Column:
         def piece(s: Column, i: Column) -> Column:
             done = F.coalesce(F.array_max(F.slice(x["ends"], F.lit(1), i)), F.lit(0))
-            label = F.when(s["kind"] == "name", "").otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-            return F.when(s["start"] >= done, F.concat(F.substr(text, done + 1, s["start"] - done), label)).otherwise("")
+            kept = F.substr(text, done + 1, s["start"] - done)
+            return F.when(s["start"] >= done, F.concat(kept, label(s))).otherwise("")
 
         rest = F.substr(text, F.array_max(x["ends"]) + 1)
         return F.concat(F.array_join(F.transform(x["o"], piece), ""), rest)
