@@ -189,6 +189,17 @@ def test_copies_do_not_hide_a_revealing_name(spark):
     assert len(spans) == 15 and all("Zorblatt" in {s["value"] for s in r["spans"] if s["kind"] == "name"} for r in spans)
 
 
+def test_names_in_signatures_are_found_and_reused_passages_count_once(spark):
+    """Names, addresses and letters are made up."""
+    rng = random.Random(4)
+    letters = [f"{prose(rng, 30)}. Anna Zorblatt, Sales Manager, zor@mail.example.com" for _ in range(5)]
+    passage = f"{prose(rng, 20)} Quibberly qui@mail.example.com {prose(rng, 20)}"
+    reused = [f"{prose(rng, 30)} {passage} {prose(rng, 30)}" for _ in range(5)]
+    spans = personal_data.personal_spans(docs(spark, letters + reused)).select("row.doc_id", "spans").collect()
+    names = {r["doc_id"]: {s["value"] for s in r["spans"] if s["kind"] == "name"} for r in spans}
+    assert all({"Anna", "Zorblatt"} <= names[i] for i in range(5)) and not any(names[i] for i in range(5, 10))
+
+
 def test_toxicity_finds_misspellings_and_spares_quotations(spark):
     """The insults are made-up words."""
     automaton = LexiconAutomaton(["grumblor", "snarv"])

@@ -19,12 +19,11 @@ from weftgraph.session import cut_lineage
 GENERALISE, REMOVE = 0.9, 0.97
 #: Different surroundings in which a term must stand beside an entity before it counts.
 SURROUNDINGS = 3
-#: Terms that may stand beside most places of an entity; with more, its surroundings are one text, reused.
-CONSTANT = 3
 #: Words on each side of an entity that count as beside it.
 BESIDE = 4
 #: Words on each side of a place that make up its surroundings; places with equal ones are copies.
-AROUND = 4
+#: Wider than a signature, so that one below different letters is no copy.
+AROUND = 16
 #: One in so many texts is searched first for terms that are too frequent to reveal anything.
 SAMPLED = 64
 MARK, JOINT, DOT, OTHER = "\x01", "\x03", "\x04", "\x05"
@@ -181,8 +180,7 @@ def revealing_terms(found: DataFrame) -> DataFrame:
     With P(e) an entity's part of all surroundings and P(e | t) its part of all places of term t,
     the term reveals 1 - log P(e | t) / log P(e) of the entity's information: nothing if the term
     stands anywhere, all if it stands only beside the entity. Places with equal surroundings count
-    once, those of entities and those of terms, so copies of a text change nothing. An entity whose
-    surroundings mostly agree is left out.
+    once, those of entities and those of terms, so copies of a text or passage change nothing.
     """
     beside = found.where(F.size("spans") > 0).withColumn("text", F.translate("text", MARK, OTHER))
     beside = beside.select(F.inline(_entity_places(F.col("text"), F.col("spans"))))
@@ -194,8 +192,6 @@ def revealing_terms(found: DataFrame) -> DataFrame:
         F.count_distinct("t.around").alias("count"), F.count_distinct("place").alias("places")
     )
     pairs = cut_lineage(pairs.where(F.col("places") >= SURROUNDINGS).join(entities, "entity"), "pairs")
-    constant = pairs.groupBy("entity").agg(F.count_if(F.col("places") * 2 >= F.col("n_entity")).alias("constant"))
-    pairs = pairs.join(constant.where(F.col("constant") <= CONSTANT), "entity")
     part = F.least(F.col("n_entity") / F.lit(max(2, places.count())), F.lit(0.5))
     # with more places than this a term's share is below GENERALISE
     most = F.max(F.ceil(F.col("count") / F.pow(part, F.lit(1 - GENERALISE)))).alias("most")
