@@ -120,6 +120,17 @@ def test_near_duplicate_texts_keep_one_of_each(spark, odd_texts):
     assert kept.count() == len({r["component_id"] for r in found.values()}) and kept.columns == docs(spark, []).columns
 
 
+def test_rows_that_share_or_lack_a_doc_id_are_kept(spark):
+    rng = random.Random(6)
+    texts = [prose(rng, 60) for _ in range(6)]
+    rows = [(i, t) for i, t in zip((7, 7, None, None, 2, 9), texts)] + [(1, texts[5]), (None, texts[0])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r["text"] for r in simhash.one_of_each(table).collect()) == sorted(texts)
+    found = simhash.near_duplicates(table).collect()
+    ids = sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found)
+    assert ids == [(0, 0), (0, 0), (0, 7), (1, 1), (2, 2), (7, 7), (7, 7), (9, 1)]
+
+
 def test_top_k_equals_sorting(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.integers(-2, 3, 4).astype(float).tolist(), "x") for i in range(300)]

@@ -48,14 +48,16 @@ def fingerprint(text: str | None, words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
-    """(doc_id, fingerprint) for every row of ``docs`` (doc_id, text)."""
+    """(key, doc_id, fingerprint) for every row of ``docs`` (key, doc_id, text)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(t.as_py(), words) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            found = pa.array([fingerprint(t.as_py(), words) for t in batch.column(2)], pa.int64())
+            columns = [batch.column(0), batch.column(1), found]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    docs = docs.select("key", F.col("doc_id").cast("long"), "text")
+    return docs.mapInArrow(run, "key long, doc_id long, fingerprint long")
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -160,25 +162,45 @@ def links(codes: DataFrame, max_bits: int = 4) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long").distinct()
 
 
+def _groups(codes: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, component, first) of all ``codes`` (key, doc_id, fingerprint).
+
+    ``component`` is the smallest key reachable over links, ``first`` the component's row with the
+    smallest doc_id, as (no_id, doc_id, key); rows without a doc_id come last.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    distinct = codes.groupBy("fingerprint").agg(F.min("key").alias("key"), F.min(row).alias("first"))
+    distinct = cut_lineage(distinct, "codes")
+    found = components(links(distinct.select("fingerprint", F.col("key").alias("doc_id")), max_bits))
+    labelled = distinct.join(found, distinct.key == found.node, "left").select(
+        "fingerprint", F.coalesce("component", "key").alias("component"), "first"
+    )
+    labelled = cut_lineage(labelled, "labelled")
+    first = cut_lineage(labelled.groupBy("component").agg(F.min("first").alias("first")), "first")
+    return labelled.drop("first").join(first, "component")
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text).
 
     ``fingerprint`` is a signed 64-bit integer. Documents link if their fingerprints differ in at
     most ``max_bits`` bits; ``component_id`` is the smallest doc_id reachable over links. Null and
     empty texts have fingerprint 0 and link like any other. Rows that repeat a doc_id each get a
-    row. Other columns are ignored; an empty table gives an empty result.
+    row, as do rows without one; a group of only such rows has no component_id. Other columns are
+    ignored; an empty table gives an empty result.
     """
-    codes = cut_lineage(fingerprints(docs, words), "fingerprints")
-    distinct = cut_lineage(codes.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "codes")
-    found = components(links(distinct, max_bits))
-    classes = distinct.join(found, distinct.doc_id == found.node, "left").select(
-        "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
-    )
+    keyed = docs.select(F.monotonically_increasing_id().alias("key"), "doc_id", "text")
+    codes = cut_lineage(fingerprints(keyed, words), "fingerprints")
+    classes = _groups(codes, max_bits).select("fingerprint", F.col("first.doc_id").alias("component_id"))
     return codes.join(cut_lineage(classes, "classes"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one row of every group of near duplicates: the one with the smallest doc_id."""
-    found = near_duplicates(docs, words, max_bits)
-    kept = cut_lineage(found.where("doc_id = component_id").select("doc_id").distinct(), "kept")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """``docs`` with one row of every group of near duplicates: the one with the smallest doc_id.
+
+    Rows are told apart by a key of their own, so texts that share a doc_id, or have none, all count.
+    """
+    keyed = cut_lineage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
+    codes = cut_lineage(fingerprints(keyed.select("key", "row.doc_id", "row.text"), words), "fingerprints")
+    kept = cut_lineage(_groups(codes, max_bits).select("first.key").distinct(), "kept")
+    return keyed.join(kept, "key", "left_semi").select("row.*")
