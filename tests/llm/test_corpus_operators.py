@@ -146,6 +146,15 @@ def test_top_k_equals_sorting(spark):
     assert sorted(map(tuple, got)) == want
 
 
+@pytest.mark.parametrize("stripe", [4, 4096])
+def test_repeated_vectors_leave_room_for_others(spark, monkeypatch, stripe):
+    monkeypatch.setattr(exact_search, "STRIPE", stripe)
+    rows = [(0, [1.0])] + [(1, [float(90 + i)]) for i in range(40)] + [(i, [float(i)]) for i in range(2, 60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = exact_search.top_k(table.where("vec_id = 0"), table, 30).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(1, 129), *((i, i) for i in range(59, 30, -1))]
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "LEAF", 100)
     monkeypatch.setattr(vector_dedup, "PART", 64)

@@ -43,6 +43,14 @@ def best_of(scores: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> tup
     return row[rank < k], column[rank < k]
 
 
+def once_each(scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and ids with one column for each of the ascending ``ids``: its highest scores."""
+    first = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+    if len(first) == len(ids):
+        return scores, ids
+    return np.maximum.reduceat(scores, first, axis=1), ids[first]
+
+
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """Each query's ``k`` highest inner products: query_id, rank (from 1), vec_id, score.
 
@@ -78,7 +86,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
                 own, q = matrix(batch.column(1)[i], dim)
                 ids, v = matrix(batch.column(2)[i], dim)
                 for at in range(0, len(ids), STRIPE):
-                    scores, near = products(q, v[at : at + STRIPE]), ids[at : at + STRIPE]
+                    # an id in two stripes is merged below; each has its k best ids, so none is lost
+                    scores, near = once_each(products(q, v[at : at + STRIPE]), ids[at : at + STRIPE])
                     row, column = best_of(scores, near, own, k)
                     found = [own[row], near[column], scores[row, column].astype(np.int64)]
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
