@@ -237,6 +237,15 @@ def test_toxicity_finds_misspellings_and_spares_quotations(spark):
     assert ToxicityModel({}).score(docs(spark, ["any"])).first()["score"] < 0.5
 
 
+def test_toxicity_finds_signs_in_place_of_letters():
+    """The insult is a made-up word."""
+    model = ToxicityModel({("grumblor", 0): 0.9, ("grumblor", 1): 0.9})
+    for text in ("you gr0mblor", "you gr*mblor!", "you-grumbl0r", "a grum-blor", "x.y.grumblor", "a" * 50 + "-grumb1or"):
+        assert model.score_text(text, {}) >= 0.5, text
+    assert model.hits("so,gr_mblor", {}) == [(3, 11, "grumblor", 1)]
+    assert model.score_text("gr**mblor gr mblor 9", {}) < 0.5
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(2)
     texts = [prose(rng, 50).upper() + "!!" if i % 3 == 0 else prose(rng, 50) for i in range(300)] + [None, ""]

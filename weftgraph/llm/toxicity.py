@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +22,12 @@ from weftgraph.llm.sampling import labelled_sample
 from weftgraph.session import cut_lineage
 
 WORD = re.compile(r"[^\W\d_]+")
+#: Words with single digits or signs between them, as in misspellings that put one in a letter's place.
+TOKEN = re.compile(r"[^\W\d_]+(?:\S[^\W\d_]+)*")
+#: Longer tokens are not kept in memory; they are rarely met again.
+KEPT_TOKEN = 40
+#: (start, end, term, distance)
+Hit = tuple[int, int, str, int]
 #: Terms from this length on also match words that are one edit away.
 FUZZY_LENGTH = 5
 #: Characters on each side of a hit that are searched for signs of quotation.
@@ -111,20 +118,27 @@ class ToxicityModel:
     base: float = 0.01
     _automaton: LexiconAutomaton | None = field(default=None, repr=False)
 
-    def hits(self, text: str, seen: dict[str, tuple[str, int] | None]) -> list[tuple[int, int, str, int]]:
-        """(start, end, term, distance) of every hit; ``seen`` keeps what is known of words."""
+    def _inside(self, token: str) -> list[Hit]:
+        """Hits in a token: its words, and neighbouring words together with the sign between them."""
+        words = [m.span() for m in WORD.finditer(token)]
+        joined = [(a, d) for (a, _), (_, d) in pairwise(words)]
+        found = ((a, b, self._automaton.find(token[a:b])) for a, b in words + joined)
+        return [(a, b, *hit) for a, b, hit in found if hit]
+
+    def hits(self, text: str, seen: dict[str, list[Hit]]) -> list[Hit]:
+        """Every hit in a text; ``seen`` keeps what is known of tokens."""
         if self._automaton is None:
             self._automaton = LexiconAutomaton(sorted({term for term, _ in self.weights}))
         lower = text.lower()
-        words = set(WORD.findall(lower))
-        for word in words.difference(seen):
-            seen[word] = self._automaton.find(word)
-        if not any(map(seen.__getitem__, words)):
+        tokens, long = set(TOKEN.findall(lower)), {}
+        for token in tokens.difference(seen):
+            (seen if len(token) <= KEPT_TOKEN else long)[token] = self._inside(token)
+        if not any(map(seen.get, tokens)) and not any(long.values()):
             return []
-        at = ((m, seen[m[0]]) for m in WORD.finditer(lower))
-        return [(m.start(), m.end(), *hit) for m, hit in at if hit]
+        at = ((m.start(), seen.get(m[0]) or long.get(m[0], ())) for m in TOKEN.finditer(lower))
+        return [(start + a, start + b, term, distance) for start, found in at for a, b, term, distance in found]
 
-    def score_text(self, text: str, seen: dict[str, tuple[str, int] | None]) -> float:
+    def score_text(self, text: str, seen: dict[str, list[Hit]]) -> float:
         """1 minus the chance that none of the hits is meant; only a hit's strongest use counts."""
         best: dict[tuple[str, int], float] = {}
         for start, end, term, distance in self.hits(text, seen):
@@ -142,7 +156,7 @@ class ToxicityModel:
         """
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen: dict[str, tuple[str, int] | None] = {}
+            seen: dict[str, list[Hit]] = {}
             for batch in batches:
                 scores = []
                 for text in batch.column("text"):
@@ -201,7 +215,7 @@ def fit_toxicity(
     model = ToxicityModel({(term, 0): 0.0 for term in lexicon})
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, tuple[str, int] | None] = {}
+        seen: dict[str, list[Hit]] = {}
         for batch in batches:
             found = []
             for text, bad in zip(batch.column(0), batch.column(1).to_pylist()):
