@@ -246,6 +246,15 @@ def test_toxicity_finds_signs_in_place_of_letters():
     assert model.score_text("gr**mblor gr mblor 9", {}) < 0.5
 
 
+def test_toxicity_of_abuse_beside_reporting_words():
+    """The insult is a made-up word."""
+    model = ToxicityModel({("grumblor", 0): 0.9})
+    for text in ("I called you twice, you grumblor", "you grumblor, she said", "mark my word, grumblor"):
+        assert model.score_text(text, {}) >= 0.5, text
+    for text in ("the word grumblor is old", 'he said "you grumblor" to me', "they wrote: grumblor"):
+        assert model.score_text(text, {}) < 0.5, text
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(2)
     texts = [prose(rng, 50).upper() + "!!" if i % 3 == 0 else prose(rng, 50) for i in range(300)] + [None, ""]

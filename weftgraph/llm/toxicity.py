@@ -2,7 +2,7 @@
 
 The lexicon is learned from labelled texts. A Levenshtein automaton runs in step with the
 lexicon's trie, so one walk over a word finds every term within its edit distance. A hit inside a
-quotation, or near a word of reporting, weighs less than one that addresses the reader.
+quotation, or right after a word of reporting, weighs less than one that addresses the reader.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ FUZZY_LENGTH = 5
 #: Characters on each side of a hit that are searched for signs of quotation.
 CONTEXT = 60
 OPENING, CLOSING = "\"'“„«‘", "\"'”“»’"
-REPORTING = re.compile(r"\b(said|says|wrote|writes|called|calls|quote|quoted|quoting|word|term|insult|slur)\b", re.I)
+#: Words that speak about the one right after them.
+REPORTING = re.compile(r"\b(said|says|wrote|writes|called|calls|quote|quoted|quoting|word|term|insult|slur):?\s+$", re.I)
 #: What is left of a hit's weight if it is quoted.
 QUOTED = 0.3
 
@@ -107,7 +108,7 @@ def quoted(text: str, start: int, end: int) -> bool:
     before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
     opened = any(re.search(rf"(^|\s){re.escape(sign)}[^{re.escape(sign)}]*$", before) for sign in OPENING)
     closed = any(re.search(rf"{re.escape(sign)}(\W|$)", after) for sign in CLOSING)
-    return (opened and closed) or bool(REPORTING.search(before) or REPORTING.search(after))
+    return (opened and closed) or bool(REPORTING.search(before))
 
 
 @dataclass
