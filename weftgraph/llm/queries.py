@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftgraph.llm import exact_search, packing, personal_data, simhash, token_store, url_filter, vector_dedup, word_table
+from weftgraph.llm import exact_search, merkle, packing, personal_data, simhash, token_store, url_filter, vector_dedup, word_table
 from weftgraph.llm.quality import fit_quality
 from weftgraph.llm.subword import tokenizer_file
 from weftgraph.llm.toxicity import fit_toxicity
@@ -127,3 +128,16 @@ def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     found = packing.place_pieces(pieces)
     return found.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, in a tree for each source, checked against a spot-check of altered texts.
+
+    For one of five folds the proof is checked with the text in lower case, which shows that a proof
+    fails exactly where a text has changed.
+    """
+    docs = _table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = merkle.leaf_digest(*(F.col(f) for f in fields[:-1]), changed)
+    return merkle.manifest(docs, "source", "doc_id", fields, F.when(fold(F.col("doc_id"), 5) == 0, altered))
