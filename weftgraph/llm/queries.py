@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftgraph.llm import exact_search, merkle, packing, personal_data, simhash, token_store, url_filter, vector_dedup, word_table
+from weftgraph.llm import exact_search, merkle, nearest, packing, personal_data, phrases, simhash
+from weftgraph.llm import token_store, url_filter, vector_dedup, word_table
 from weftgraph.llm.quality import fit_quality
 from weftgraph.llm.subword import tokenizer_file
 from weftgraph.llm.toxicity import fit_toxicity
@@ -141,3 +142,14 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     altered = merkle.leaf_digest(*(F.col(f) for f in fields[:-1]), changed)
     return merkle.manifest(docs, "source", "doc_id", fields, F.when(fold(F.col("doc_id"), 5) == 0, altered))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest vectors by cosine that hashing finds for every 50th vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest.nearest(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most above chance."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
