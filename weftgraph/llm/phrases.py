@@ -2,8 +2,8 @@
 
 Phrases grow word by word from their beginnings. However a phrase goes on, its score can't pass
 1000 * (words in all) / (count of its first word), so beginnings are expanded in the order of this
-bound, a batch for each pass over the texts, until no beginning left could still reach a place in
-its language's list. Counts are exact, and nothing that could count is left out.
+bound, a step of it in each pass over the texts, until no beginning left could still reach a place
+in its language's list. Counts are exact, and nothing that could count is left out.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weftgraph.session import cut_lineage
+from weftgraph.session import cut_lineage, intermediate_dir
 
 LONGEST = 5
 #: Phrases that one pass over the texts expands, at most; they are sent to every task.
 BATCH = 250_000
+#: Each pass goes on to first words this many times as frequent as the pass before.
+STEP = 4
 #: Bits of the map that tells tasks which words are frequent. A word may wrongly count as frequent
 #: there, which costs rows but changes no result.
 WORD_BITS = 1 << 25
@@ -37,30 +39,63 @@ def words_of(texts: list[bytes]) -> list[bytes]:
     return BREAK.join(texts).lower().translate(ENDS).replace(BREAK, b" \xff ").split()
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """(language, words) of the rows (lang, text), several texts at a time."""
-    held: dict[str, list[bytes]] = {}
-    size: Counter[str] = Counter()
+class Numbers(dict):
+    """Numbers for words, given at first sight; a BREAK has 0."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` (lang, text) as numbers: (lang, words, numbers), stored, a CHUNK in each row.
+
+    A word's number is its place in the row's ``words``, counted from 1; 0 stands where a phrase can't
+    go on, and at both ends.
+    """
+
+    def row(lang: str, texts: list[bytes]) -> pa.RecordBatch:
+        words, number = words_of(texts), Numbers({BREAK: 0})
+        found = np.zeros(len(words) + LONGEST + 1, np.uint32)
+        found[1 : len(words) + 1] = np.fromiter(map(number.__getitem__, words), np.uint32, len(words))
+        columns = [[lang], [[w.decode("utf-8", "replace") for w in number][1:]], [found.tobytes()]]
+        kinds = [pa.string(), pa.list_(pa.string()), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(*x) for x in zip(columns, kinds)], ["lang", "words", "numbers"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[bytes]] = {}
+        size: Counter[str] = Counter()
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+                held.setdefault(lang, []).append(text.as_py() or b"")
+                size[lang] += len(held[lang][-1])
+                if size[lang] > CHUNK:
+                    yield row(lang, held.pop(lang))
+                    size[lang] = 0
+        for lang, texts in held.items():
+            yield row(lang, texts)
+
+    path = intermediate_dir(docs.sparkSession, "numbers")
+    found = docs.mapInArrow(run, "lang string, words array<string>, numbers binary")
+    found.write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+    """(lang, words, numbers) of each row; the first of ``words`` is empty and stands for a BREAK."""
     for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-            held.setdefault(lang, []).append(text.as_py() or b"")
-            size[lang] += len(held[lang][-1])
-            if size[lang] > CHUNK:
-                yield lang, words_of(held.pop(lang))
-                size[lang] = 0
-    for lang, texts in held.items():
-        yield lang, words_of(texts)
+        for lang, words, numbers in zip(*batch.columns):
+            words = pa.concat_arrays([pa.array([""]), words.values.cast(pa.string())])
+            yield lang.as_py(), words, np.frombuffer(numbers.as_buffer(), np.uint32).astype(np.int64)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """(lang, phrase, n) for every word of ``texts`` (lang, text)."""
+    """(lang, phrase, n) for every word of ``texts`` (``numbered``)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in _chunks(batches):
-            counts = Counter(words)
-            del counts[BREAK]
-            columns = [pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.binary()).cast(pa.string())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(list(counts.values()), pa.int64())], ["lang", "phrase", "n"])
+        for lang, words, numbers in _chunks(batches):
+            n = pa.array(np.bincount(numbers, minlength=len(words))[1:])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), words[1:], n], ["lang", "phrase", "n"])
 
     found = texts.mapInArrow(run, "lang string, phrase string, n long")
     return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
@@ -81,7 +116,7 @@ def frequent_words(words: DataFrame) -> bytes:
 class Beginnings:
     """Phrases to look for, as a tree: an edge leads from a node over a word to the next node."""
 
-    words: dict[bytes, int]
+    words: dict[str, int]
     roots: dict[str, int]
     edges: np.ndarray  # node * 2^32 + word, ascending
     nodes: np.ndarray  # where each edge leads
@@ -89,13 +124,13 @@ class Beginnings:
 
     @classmethod
     def of(cls, langs: list[str], phrases: list[str]) -> Beginnings:
-        words: dict[bytes, int] = {BREAK: 0}
+        words: dict[str, int] = {}
         roots = {lang: i for i, lang in enumerate(sorted(set(langs)))}
         tree: dict[int, int] = {}
         ends = []
         for lang, phrase in zip(langs, phrases):
             node = roots[lang]
-            for word in phrase.encode().split(b" "):
+            for word in phrase.split(" "):
                 edge = node << 32 | words.setdefault(word, len(words))
                 node = tree.setdefault(edge, len(roots) + len(tree))
             ends.append(node)
@@ -112,76 +147,54 @@ class Beginnings:
         return np.where(self.edges[at] == edge, self.nodes[at], -1)
 
 
-class Vocabulary(dict):
-    """Numbers for words, given at first sight, and which of them are frequent."""
+def may_be_frequent(words: pa.Array, bits: bytes) -> np.ndarray:
+    """For each of ``words`` whether the map of frequent words has it; the first one, a BREAK, is not."""
+    from xxhash import xxh64_intdigest
 
-    def __init__(self, known: dict[bytes, int], bits: bytes):
-        super().__init__(known)
-        self.texts, self.frequent, self.bits = list(known), [], bits
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.texts)
-        self.texts.append(word)
-        return number
-
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        """The words' numbers; 0 stands between pieces of text, and on both sides."""
-        found = np.zeros(len(words) + LONGEST + 1, np.int64)
-        found[1 : len(words) + 1] = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return found
-
-    def is_frequent(self) -> np.ndarray:
-        """For each number, whether its word may be frequent."""
-        from xxhash import xxh64_intdigest
-
-        for word in self.texts[len(self.frequent) :]:
-            place = xxh64_intdigest(word, 42) % WORD_BITS
-            self.frequent.append(word != BREAK and bool(self.bits[place >> 3] >> (place & 7) & 1))
-        return np.array(self.frequent, bool)
+    place = np.fromiter((xxh64_intdigest(w, 42) % WORD_BITS for w in words.to_pylist()), np.int64, len(words))
+    found = (np.frombuffer(bits, np.uint8)[place >> 3] >> (place & 7)) & 1 == 1
+    found[0] = False
+    return found
 
 
 def expanded(texts: DataFrame, phrases: pa.Table, bits: bytes) -> DataFrame:
     """(id, side, word, n): how often each of ``phrases`` (lang, phrase) occurs, and with which neighbours.
 
     ``id`` is the phrase's row; side is 0 for the phrase alone, 1 for a frequent word after it and -1
-    for one before it. Words before a single word are left out.
+    for one before it. Words before a single word are left out. ``texts`` are ``numbered``.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(
-        (Beginnings.of(phrases["lang"].to_pylist(), phrases["phrase"].to_pylist()), bits)
-    )
+    tree = Beginnings.of(phrases["lang"].to_pylist(), phrases["phrase"].to_pylist())
+    shared = texts.sparkSession.sparkContext.broadcast((tree, bits))
 
     def counted(side: int, pairs: np.ndarray, words: pa.Array) -> pa.RecordBatch:
         pair, n = np.unique(pairs, return_counts=True)
-        columns = [pair >> 32, np.full(len(pair), side), n]
-        found = [*(pa.array(x, pa.int64()) for x in columns), words.take(pa.array(pair & 0xFFFFFFFF)).cast(pa.string())]
+        columns = [pa.array(x, pa.int64()) for x in (pair >> 32, np.full(len(pair), side), n)]
+        found = [*columns, words.take(pa.array(pair & 0xFFFFFFFF))]
         return pa.RecordBatch.from_arrays(found, ["id", "side", "n", "word"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, bits = shared.value
-        vocabulary = Vocabulary(tree.words, bits)
-        for lang, words in _chunks(batches):
+        for lang, words, numbers in _chunks(batches):
             if lang not in tree.roots:
                 continue
-            if len(vocabulary) > len(tree.words) + 2_000_000:
-                vocabulary = Vocabulary(tree.words, bits)
-            word = vocabulary.numbers(words)
-            frequent = vocabulary.is_frequent()
-            texts = pa.array([b"", *vocabulary.texts[1:]], pa.binary())
-            first = tree.next(np.full(len(tree.words), tree.roots[lang]), np.arange(len(tree.words)))
-            at = np.flatnonzero(word < len(first))
-            node = first[word[at]]
+            frequent = may_be_frequent(words, bits)
+            known = np.fromiter((tree.words.get(w, -1) for w in words.to_pylist()), np.int64, len(words))
+            known[0] = -1
+            first = np.where(known < 0, -1, tree.next(np.full(len(words), tree.roots[lang]), known))
+            at = np.flatnonzero((first >= 0)[numbers])
+            node = first[numbers[at]]
             for size in range(1, LONGEST):
-                at, node = at[node >= 0], node[node >= 0]
                 if size > 1:
-                    node = tree.next(node, word[at + size - 1])
+                    word = known[numbers[at + size - 1]]
+                    node = np.where(word < 0, -1, tree.next(node, word))
                     at, node = at[node >= 0], node[node >= 0]
                 phrase = tree.wanted[node]
                 start, phrase = at[phrase >= 0], phrase[phrase >= 0] << 32
-                yield counted(0, phrase, texts)
-                for side, near in ((1, word[start + size]), (-1, word[start - 1])):
+                yield counted(0, phrase, words)
+                for side, near in ((1, numbers[start + size]), (-1, numbers[start - 1])):
                     if side == 1 or size > 1:
                         kept = frequent[near]
-                        yield counted(side, phrase[kept] | near[kept], texts)
+                        yield counted(side, phrase[kept] | near[kept], words)
 
     found = texts.mapInArrow(run, "id long, side long, n long, word string")
     return found.groupBy("id", "side", "word").agg(F.sum("n").alias("n"))
@@ -212,23 +225,22 @@ def scored(known: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def frontier(known: DataFrame, scores: DataFrame, totals: DataFrame, first: int) -> DataFrame:
-    """(lang, phrase, bound) of all phrases that must be expanded before the ``first`` of each language are settled.
+    """(lang, phrase, count) of all phrases that must be expanded before the ``first`` of each language are settled.
 
-    That is every beginning whose bound reaches the last settled place, and every part whose count
-    a phrase in reach of that place lacks; these come with the highest bound.
+    That is every beginning whose bound reaches the last settled place, with the ``count`` of its first
+    word, and every part whose count a phrase in reach of that place lacks, with 0.
     """
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("lowest.score")))
     settled = scores.where("alone and size(missing) = 0").select("lang", "lowest.score", place.alias("place"))
     reach = settled.where(F.col("place") == first).select("lang", F.col("score").alias("reach"))
     heads = known.where("size = 1").join(totals, "lang")
-    heads = heads.select("lang", F.col("phrase").alias("head"), F.expr("1000 * n div a").alias("bound"))
+    bound = F.expr("1000 * n div a").alias("bound")
+    heads = heads.select("lang", F.col("phrase").alias("head"), F.col("a").alias("count"), bound)
     growing = known.where("alone is null").withColumn("head", F.substring_index("phrase", " ", 1))
-    growing = growing.join(heads, ["lang", "head"]).select("lang", "phrase", "bound")
-    highest = F.lit(2**63 - 1)
-    parts = scores.withColumn("bound", F.coalesce("lowest.score", highest)).join(reach, "lang", "left")
-    parts = parts.where("reach is null or bound >= reach").select("lang", F.explode("missing").alias("phrase")).distinct()
-    growing = growing.join(reach, "lang", "left").where("reach is null or bound >= reach").drop("reach")
-    return growing.union(parts.withColumn("bound", highest))
+    growing = growing.join(heads, ["lang", "head"]).join(reach, "lang", "left").where("reach is null or bound >= reach")
+    parts = scores.join(reach, "lang", "left").where("reach is null or lowest is null or lowest.score >= reach")
+    parts = parts.select("lang", F.explode("missing").alias("phrase")).distinct().withColumn("count", F.lit(0))
+    return growing.select("lang", "phrase", "count").union(parts)
 
 
 def collocations(docs: DataFrame, least: int = 100, first: int = 2000) -> DataFrame:
@@ -243,19 +255,23 @@ def collocations(docs: DataFrame, least: int = 100, first: int = 2000) -> DataFr
     gives an empty result.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
+    texts = numbered(docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text"))
     words = cut_lineage(word_counts(texts), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     words = words.where(F.col("n") >= least)
     bits = frequent_words(words)
     alone = F.lit(None).cast("boolean").alias("alone")  # known once a phrase has been expanded
     known = cut_lineage(words.select("lang", "phrase", F.lit(1).alias("size"), F.col("n").alias("a"), alone), "known")
+    count = least
     while True:
         scores = cut_lineage(scored(known, totals), "scores")
-        ahead = frontier(known, scores, totals, first).orderBy(F.desc("bound"), "lang", "phrase").limit(BATCH)
-        batch = ahead.select("lang", "phrase").toArrow()
-        if not batch.num_rows:
+        ahead = cut_lineage(frontier(known, scores, totals, first), "frontier")
+        lowest = ahead.agg(F.min("count")).first()[0]
+        if lowest is None:
             break
+        count = max(count, lowest) * STEP
+        ahead = ahead.where(F.col("count") <= count).orderBy("count", "lang", "phrase").limit(BATCH)
+        batch = ahead.select("lang", "phrase").toArrow()
         known = cut_lineage(_grown(spark, known, batch, expanded(texts, batch, bits), least), "known")
     order = [F.desc("score"), F.desc("a"), "phrase"]
     found = scores.where("alone").select("lang", "phrase", "a", "lowest.l", "lowest.r", "n", "lowest.score")
