@@ -26,7 +26,7 @@ from weftgraph.operators.bgp import (
     pattern_variables,
     variables_of,
 )
-from weftgraph.operators.workload_partial import connected_subsets
+from weftgraph.operators.match_subsets import connected_subsets
 
 
 def _component_partials(triples: DataFrame, pats: list[Pattern], comp: list[int]) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftgraph.operators.changes import KEY, latest_changes
+from weftgraph.operators.failure_causes import failure_causes
 from weftgraph.operators.query_shapes import query_shapes
 from weftgraph.operators.workload import answer_counts, answers_text, evaluate_workload
-from weftgraph.operators.workload_partial import best_workload_matches, partial_workload
+from weftgraph.operators.workload_partial import answers_and_partial_matches, best_workload_matches, partial_workload
 from weftgraph.plans.inputs import graph, table
 from weftgraph.session import cut_lineage, fresh_dir, intermediate_dir, store_tables
 from weftgraph.sources.changes import ADD, valid_changes
@@ -19,18 +20,21 @@ from weftgraph.sources.query_log import query_variables as _variables
 from weftgraph.sources.query_log import term_kinds
 
 
-def parsed_log(spark: SparkSession, data_dir: str) -> ParsedLog:
+def parsed_log(spark: SparkSession, data_dir: str, log: str = "query_lines") -> ParsedLog:
     """The parsed query log of ``data_dir`` with the shared prefix table."""
-    return _parse(table(spark, data_dir, "query_lines"), table(spark, data_dir, "prefixes"))
+    return _parse(table(spark, data_dir, log), table(spark, data_dir, "prefixes"))
 
 
-def _log_inputs(spark: SparkSession, data_dir: str, triples: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def _log_inputs(
+    spark: SparkSession, data_dir: str, triples: DataFrame | None = None, patterns: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The graph and the pattern table of all supported queries, each parsed once and stored.
 
     Only triples whose predicate some query uses are kept, split by predicate. ``triples`` takes
-    the place of the graph; its columns beside s, p and o are kept.
+    the place of the graph; its columns beside s, p and o are kept. ``patterns`` takes the place of
+    those of the query log.
     """
-    patterns = cut_lineage(parsed_log(spark, data_dir).patterns, "patterns")
+    patterns = cut_lineage(parsed_log(spark, data_dir).patterns if patterns is None else patterns, "patterns")
     path = intermediate_dir(spark, "graph")
     triples = graph(spark, data_dir) if triples is None else triples
     write_triple_table(triples.join(patterns.select("p").distinct(), "p", "left_semi"), path)
@@ -107,6 +111,31 @@ def query_log_best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_workload_matches(query_log_partial_matches(spark, data_dir))
 
 
+def wide_query_partial_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers and maximal partial matches of the stored queries with many patterns.
+
+    A match hangs together by shared variables; one that belongs to an answer has no row of its own.
+    """
+    patterns = parsed_log(spark, data_dir, "wide_query_lines").patterns
+    return answers_and_partial_matches(*_log_inputs(spark, data_dir, patterns=patterns))
+
+
+def query_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stored query without an answer, each smallest set of its patterns that can't be matched together.
+
+    Columns source (the table that holds the query), query_id and patterns, the set's pattern ids.
+    """
+    logs = [
+        parsed_log(spark, data_dir, log).patterns.withColumn("source", F.lit(log)) for log in ("query_lines", "wide_query_lines")
+    ]
+    stored = cut_lineage(logs[0].union(logs[1]).withColumnRenamed("query_id", "own_id"), "patterns")
+    ids = stored.select("source", "own_id").distinct().withColumn("query_id", F.monotonically_increasing_id())
+    ids = cut_lineage(ids, "query-ids")
+    patterns = stored.join(ids, ["source", "own_id"]).select("query_id", "pattern_id", *KEY)
+    causes = failure_causes(*_log_inputs(spark, data_dir, patterns=patterns)).join(ids, "query_id")
+    return causes.select("source", F.col("own_id").alias("query_id"), F.array_join("pattern_ids", ",").alias("patterns"))
+
+
 def query_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged queries that ask the same under other variable names: (first_query_id, n_queries, n_answers).
 
