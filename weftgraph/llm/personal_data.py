@@ -220,15 +220,17 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     found = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     found = found.withColumn("spans", pattern_spans(F.col("text")))
     terms = revealing_terms(found)
-    words = docs.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), WORDS))).alias("term"))
+    # a row's terms follow from its text, so rows that share this key, or have no doc_id, can't mix them up
+    each = F.explode(F.array_distinct(F.split(F.lower("text"), WORDS))).alias("term")
+    words = docs.select(F.xxhash64("doc_id", "text").alias("key"), each)
     kind = F.when(F.col("share") >= REMOVE, "name").otherwise("term")
-    named = words.join(terms, "term").groupBy(F.col("doc_id").alias("id")).agg(
+    named = words.join(terms, "term").groupBy("key").agg(
         *(
             F.array_join(F.sort_array(F.collect_set(F.when(kind == k, F.col("term")))), "|").alias(k)
             for k in ("term", "name")
         )
     )
-    found = found.join(cut_lineage(named, "named"), F.col("row.doc_id") == F.col("id"), "left")
+    found = found.withColumn("key", F.xxhash64("row.doc_id", "row.text")).join(cut_lineage(named, "named"), "key", "left")
     clean = F.translate("text", MARK, OTHER)
     for k in ("term", "name"):
         pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col(k), F.lit(r")(?!\p{L})"))

@@ -84,8 +84,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 10_000) -> Quali
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (1: good). Null labels are left out.
     """
     sample = F.broadcast(labelled_sample(labels, "quality", rows))
-    known = docs.join(sample.withColumnsRenamed({"doc_id": "id", "label": "known"}), F.col("doc_id") == F.col("id"))
-    known = known.select(*(c for c in ("text", "n_chars") if c in docs.columns), "known")
+    used = [c for c in ("text", "n_chars") if c in docs.columns]
+    known = docs.select("doc_id", *used).join(sample, "doc_id").select(*used, F.col("label").alias("known"))
     training = cut_lineage(_features(known).select("features", F.col("row.known").alias("label")), "training")
     n, good = training.agg(F.count("*"), F.sum("label")).first()
     if not n or good in (0, n):

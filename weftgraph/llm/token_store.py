@@ -20,7 +20,8 @@ from weftgraph.llm.subword import binary_rows, groups, word_encoder
 
 #: A shard is closed once it holds this many tokens, which bounds a task's memory.
 SHARD_TOKENS = 2_000_000
-SHARD = "shard long, doc_ids binary, lengths binary, n_tokens long, planes binary"
+#: One file of the store; ``no_id`` has a byte for each document, 1 if its doc_id is null.
+SHARD = "shard long, doc_ids binary, no_id binary, lengths binary, n_tokens long, planes binary"
 
 
 class WaveletMatrix:
@@ -121,7 +122,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) ->
     """Write the ids of ``docs`` (doc_id, text) in ascending doc_id order as shard files below ``path``.
 
     ``end_id`` follows every document; a null or empty text has only that. Rows that repeat a
-    doc_id are kept, ordered by text. The rows are sorted across the cluster by doc_id, so shards
+    doc_id are kept, ordered by text; rows without one come first. The rows are sorted across the cluster by doc_id, so shards
     are ranges of doc_id and their numbers ascend with it. Other columns are ignored; an empty
     table gives a store without shards.
     """
@@ -132,10 +133,11 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) ->
         shard, held = TaskContext.get().partitionId() << 32, []
 
         def close() -> pa.RecordBatch:
-            doc_ids, lengths, ids = (np.concatenate(x) for x in zip(*held))
+            doc_ids, no_id, lengths, ids = (np.concatenate(x) for x in zip(*held))
             row = {
                 "shard": shard,
                 "doc_ids": doc_ids.astype("<i8").tobytes(),
+                "no_id": no_id.tobytes(),
                 "lengths": lengths.astype("<i8").tobytes(),
                 "n_tokens": len(ids),
                 "planes": WaveletMatrix.build(ids, bits).to_bytes(),
@@ -146,8 +148,10 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) ->
             for a, b in groups(batch.column("text")):
                 ids, lengths = encoder.encode(batch.column("text").slice(a, b - a))
                 ids = np.insert(ids.astype(np.uint16 if bits <= 16 else np.uint32), lengths.cumsum(), end_id)
-                held.append((batch.column("doc_id").slice(a, b - a).to_numpy(zero_copy_only=False), lengths + 1, ids))
-                if sum(len(x[2]) for x in held) >= SHARD_TOKENS:
+                doc_id = batch.column("doc_id").slice(a, b - a)
+                no_id = doc_id.is_null().to_numpy(zero_copy_only=False)
+                held.append((doc_id.fill_null(0).to_numpy(), no_id, lengths + 1, ids))
+                if sum(len(x[-1]) for x in held) >= SHARD_TOKENS:
                     yield close()
                     shard, held = shard + 1, []
         if held:
@@ -172,11 +176,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                doc_ids, lengths, n, planes, start = (batch.column(k)[row].as_py() for k in range(1, 6))
+                doc_ids, no_id, lengths, n, planes, start = (batch.column(k)[row].as_py() for k in range(1, 7))
                 ids = WaveletMatrix.from_bytes(planes, n).values()
                 lengths = np.frombuffer(lengths, "<i8")
                 begins = lengths.cumsum() - lengths
-                columns = [pa.array(np.frombuffer(doc_ids, "<i8")), pa.array(begins + start), binary_rows(ids, lengths)]
+                doc_ids = pa.array(np.frombuffer(doc_ids, "<i8"), mask=np.frombuffer(no_id, bool))
+                columns = [doc_ids, pa.array(begins + start), binary_rows(ids, lengths)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 
     return shards.join(F.broadcast(starts), "shard").mapInArrow(run, "doc_id long, start long, ids binary")

@@ -26,10 +26,15 @@ WORD = re.compile(r"[^\W\d_]+")
 TOKEN = re.compile(r"[^\W\d_]+(?:\S[^\W\d_]+)*")
 #: Longer tokens are not kept in memory; they are rarely met again.
 KEPT_TOKEN = 40
-#: (start, end, term, distance)
+REPEATED = re.compile(r"(.)\1+")
+#: (start, end, term, distance); the distance is 0 for the term, MISSPELT or ANOTHER.
 Hit = tuple[int, int, str, int]
 #: Terms from this length on also match words that are one edit away.
 FUZZY_LENGTH = 5
+#: One edit away, by a sign, digit or repeated letter; or by other letters, which may make another word.
+MISSPELT, ANOTHER = 1, 2
+#: How likely a near miss that no labelled text has is meant as its term.
+UNSEEN = {MISSPELT: 0.9, ANOTHER: 0.25}
 #: Characters on each side of a hit that are searched for signs of quotation.
 CONTEXT = 60
 OPENING, CLOSING = "\"'“„«‘", "\"'”“»’"
@@ -106,9 +111,16 @@ class LexiconAutomaton:
 def quoted(text: str, start: int, end: int) -> bool:
     """Whether the words around text[start:end] show that it is quoted or spoken about."""
     before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
-    opened = any(re.search(rf"(^|\s){re.escape(sign)}[^{re.escape(sign)}]*$", before) for sign in OPENING)
-    closed = any(re.search(rf"{re.escape(sign)}(\W|$)", after) for sign in CLOSING)
-    return (opened and closed) or bool(REPORTING.search(before))
+    for opening, closing in zip(map(re.escape, OPENING), map(re.escape, CLOSING)):
+        if re.search(rf"(^|\s){opening}[^{opening}]*$", before) and re.search(rf"{closing}(\W|$)", after):
+            return True
+    return bool(REPORTING.search(before))
+
+
+def kind_of_miss(word: str, term: str) -> int:
+    """Whether a word one edit away from a term is a misspelling, or may well be another word."""
+    alike = not word.isalpha() or REPEATED.sub(r"\1", word) == REPEATED.sub(r"\1", term)
+    return MISSPELT if alike else ANOTHER
 
 
 @dataclass
@@ -124,7 +136,7 @@ class ToxicityModel:
         words = [m.span() for m in WORD.finditer(token)]
         joined = [(a, d) for (a, _), (_, d) in pairwise(words)]
         found = ((a, b, self._automaton.find(token[a:b])) for a, b in words + joined)
-        return [(a, b, *hit) for a, b, hit in found if hit]
+        return [(a, b, hit[0], hit[1] and kind_of_miss(token[a:b], hit[0])) for a, b, hit in found if hit]
 
     def hits(self, text: str, seen: dict[str, list[Hit]]) -> list[Hit]:
         """Every hit in a text; ``seen`` keeps what is known of tokens."""
@@ -204,7 +216,7 @@ def fit_toxicity(
     every text scores low.
     """
     sample = F.broadcast(labelled_sample(labels, "toxic", rows)).withColumnRenamed("doc_id", "id")
-    known = docs.join(sample, F.col("doc_id") == F.col("id")).where("text is not null")
+    known = docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("id")).where("text is not null")
     known = known.select("id", "text", (F.col("label") == 1).cast("int").alias("bad")).dropDuplicates(["text", "bad"])
     known = cut_lineage(known, "labelled")
     words = known.select("id", "bad", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
@@ -233,7 +245,7 @@ def fit_toxicity(
     for term in lexicon:
         bad, n = seen.get((term, 0), (0, 0))
         model.weights[term, 0] = (bad + 0.5) / (n + 1)
-        if len(term) >= FUZZY_LENGTH:  # a near miss unknown to the labelled texts is taken for a misspelling
-            bad, n = seen.get((term, 1), (0, 0))
-            model.weights[term, 1] = (bad + 0.9) / (n + 1)
+        for miss, likely in UNSEEN.items() if len(term) >= FUZZY_LENGTH else ():
+            bad, n = seen.get((term, miss), (0, 0))
+            model.weights[term, miss] = (bad + likely) / (n + 1)
     return ToxicityModel(model.weights)
