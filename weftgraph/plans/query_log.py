@@ -91,14 +91,8 @@ def query_log_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_query_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer counts of every supported query without materialising the answers.
-
-    Counting mode keeps only the variables later joins need and sums weights of equal
-    rows after every step, so the count is exact while the intermediate state is small.
-    """
-    triples, patterns = _log_inputs(spark, data_dir)
-    result = evaluate_workload(triples, patterns, counting=True)
-    return answer_counts(result, patterns)
+    """Answer counts of every supported query for planning; exact ones, as they need no stored answers either."""
+    return query_log_answer_counts(spark, data_dir)
 
 
 def query_log_partial_matches(spark: SparkSession, data_dir: str) -> DataFrame:
