@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints and a Gray-order hierarchical index.
 
 Every pair of fingerprints that differ in few bits agrees in whole blocks of bits, so the index's
-top nodes are patterns under masks of blocks; Spark shuffles the fingerprints to those nodes.
-Inside a node they are sorted by Gray rank, runs of neighbours share longer masked patterns, and
+top nodes are patterns under masks of blocks; Spark shuffles the fingerprints to those nodes. The
+masks widen with the number of fingerprints, so that nodes keep their size. Inside a node they are sorted by Gray rank, runs of neighbours share longer masked patterns, and
 whole runs are skipped once their shared bits differ too much.
 """
 
@@ -22,6 +22,8 @@ from weftgraph.session import cut_lineage
 SEED = 42
 #: Fingerprints of one node that one task compares; larger nodes are cut into parts that meet in pairs.
 PART = 1024
+#: Fingerprints of one node, roughly.
+NODE = 512
 FAN_OUT = 8
 
 
@@ -95,39 +97,39 @@ def _linked(node: np.ndarray, code: np.ndarray, doc: np.ndarray, max_bits: int)
     node, code, doc = node[order], code[order], doc[order]
     first = np.flatnonzero(np.concatenate(([True], node[1:] != node[:-1])))
     size = np.diff(np.append(first, len(node)))
-    small = np.repeat(size, size) <= 2 * FAN_OUT
-    found = []
-    for lag in range(1, 2 * FAN_OUT):
-        i = np.flatnonzero(small[:-lag] & (node[lag:] == node[:-lag]))
-        if not len(i):
-            break
-        i = i[np.bitwise_count(code[i] ^ code[i + lag]) <= max_bits]
-        found.append((i, i + lag))
-    for at, n in zip(first[size > 2 * FAN_OUT], size[size > 2 * FAN_OUT]):
-        i, j = index_search(code[at : at + n], max_bits)
-        label = smallest_labels(n, i, j)
-        found.append((at + np.arange(n), at + label))
-    if not found:
-        return doc[:0], doc[:0]
-    a, b = (np.concatenate(x) for x in zip(*found))
-    label = smallest_labels(len(doc), a, b)
     low = doc.copy()
-    np.minimum.at(low, label, doc)
-    low = low[label]
+    for at, n in zip(first[size > 1], size[size > 1]):
+        i, j = index_search(code[at : at + n], max_bits)
+        if len(i):
+            label, docs = smallest_labels(n, i, j), doc[at : at + n]
+            np.minimum.at(low, at + label, docs)
+            low[at : at + n] = low[at + label]
     return doc[doc != low], low[doc != low]
 
 
+def node_masks(n: int, max_bits: int) -> list[int]:
+    """Masks with about NODE of ``n`` codes for each pattern; codes within ``max_bits`` bits agree under one of them.
+
+    Cut into max_bits + m blocks, two such codes agree in m of them at least.
+    """
+    bits = max(0, n // NODE).bit_length()
+    m = 1
+    while m * (64 // (max_bits + m)) < bits:
+        m += 1
+    if not bits:
+        return [0]
+    blocks = [((1 << -(-bits // m)) - 1) << (64 // (max_bits + m) * i) for i in range(max_bits + m)]
+    return [sum(chosen) for chosen in combinations(blocks, m)]
+
+
 def links(codes: DataFrame, max_bits: int = 4) -> DataFrame:
     """Links (a, b) that join all distinct ``codes`` (fingerprint, doc_id) within ``max_bits`` bits.
 
-    The bits are cut into max_bits + 2 blocks; two near fingerprints agree in at least two of
-    them, so they meet at the node of one pair of blocks. A chain of links inside a node comes
+    Two near fingerprints meet at the node of one of the ``node_masks`` at least. A chain of links inside a node comes
     back as one link for each member. A node with more than PART members is dealt out: its parts
     meet in pairs, each pair in a task of its own.
     """
-    edges = [round(64 * i / (max_bits + 2)) for i in range(max_bits + 3)]
-    blocks = [((1 << hi) - 1) ^ ((1 << lo) - 1) for lo, hi in zip(edges, edges[1:])]
-    masks = [a | b for a, b in combinations(blocks, 2)]
+    masks = node_masks(codes.count(), max_bits)
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     nodes = F.array(*(F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(m))) for k, m in enumerate(signed)))
     entries = codes.select("fingerprint", "doc_id", F.explode(nodes).alias("node"))
