@@ -36,6 +36,7 @@ JOBS = {
     "decode_triplets": (loading.decode_triplets, loading.DECODE_TRIPLETS_SQL),
     "predicate_join_selectivity": (loading.predicate_join_selectivity, loading.PREDICATE_JOINS_SQL),
     "predicate_profile": (loading.predicate_profile, loading.PREDICATE_PROFILE_SQL),
+    "predicate_sets": (loading.subject_predicate_sets, loading.PREDICATE_SETS_SQL),
     "terminal_vertices": (loading.terminal_vertices, loading.TERMINAL_VERTICES_SQL),
     "vertex_degrees": (loading.vertex_degrees, loading.VERTEX_DEGREES_SQL),
     "class_instances": (loading.class_instance_counts, loading.CLASS_INSTANCE_COUNTS_SQL),

@@ -105,6 +105,19 @@ def predicate_join_selectivity(triples: DataFrame) -> DataFrame:
     return every.groupBy("p1", "p2").agg(*(F.sum(c).alias(c) for c in counts))
 
 
+def subject_predicate_sets(triples: DataFrame) -> DataFrame:
+    """Predicate sets of subjects: (predicates, p, n_subjects, n_triples), a row for each predicate of each set.
+
+    ``n_subjects`` have exactly the set ``predicates`` (in byte order, joined by spaces), and
+    ``n_triples`` of their triples have the predicate p. A subject's triples are counted by predicate
+    before they meet, so a subject with very many of them is one short list.
+    """
+    counts = triples.groupBy("s", "p").agg(F.count("*").alias("n"))
+    sets = counts.groupBy("s").agg(F.sort_array(F.collect_list(F.struct("p", "n"))).alias("own"))
+    each = sets.select(F.array_join("own.p", " ").alias("predicates"), F.inline("own"))
+    return each.groupBy("predicates", "p").agg(F.count("*").alias("n_subjects"), F.sum("n").alias("n_triples"))
+
+
 def approx_predicate_distincts(triples: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per predicate, HyperLogLog++ estimates of distinct subjects and objects.
 

@@ -107,6 +107,11 @@ def predicate_join_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.predicate_join_selectivity(graph(spark, data_dir))
 
 
+def subject_predicate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which predicates occur together on the same subjects, and how often: the graph's structure as it is."""
+    return g.subject_predicate_sets(graph(spark, data_dir))
+
+
 def approx_predicate_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimates of distinct subjects and objects per predicate."""
     return g.approx_predicate_distincts(read_statements(table(spark, data_dir, "nt_lines")))
@@ -201,6 +206,10 @@ pairs as (
   union all select a.p, b.p, 0, 0, 1 from op a join sp b using (term))
 select p1, p2, sum(ss)::bigint as shared_subjects, sum(oo)::bigint as shared_objects, sum(os)::bigint as path_nodes
 from pairs group by p1, p2"""
+PREDICATE_SETS_SQL = f"""with {STATEMENTS_CTE},
+sets as (select s, string_agg(distinct p, ' ' order by p) as predicates from t group by s)
+select predicates, p, count(distinct s) as n_subjects, count(*) as n_triples
+from t join sets using (s) group by predicates, p"""
 TERMINAL_VERTICES_SQL = f"""with {STATEMENTS_CTE}
 select distinct o as v from t where o not in (select s from t)"""
 VERTEX_DEGREES_SQL = f"""with {STATEMENTS_CTE},
