@@ -146,6 +146,16 @@ def test_top_k_equals_sorting(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_top_lists_merge_as_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(exact_search, "MERGE", 2)
+    monkeypatch.setattr(exact_search, "SHARD_TILE", 20)
+    rows = [(i, [float(i % 97)]) for i in range(1, 400)] + [(0, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = exact_search.top_k(table.where("vec_id = 0"), table, 9).orderBy("rank").collect()
+    best = sorted(range(1, 400), key=lambda i: (-(i % 97), i))[:9]
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in got] == [(n + 1, i, i % 97) for n, i in enumerate(best)]
+
+
 @pytest.mark.parametrize("stripe", [4, 4096])
 def test_repeated_vectors_leave_room_for_others(spark, monkeypatch, stripe):
     monkeypatch.setattr(exact_search, "STRIPE", stripe)
@@ -171,6 +181,22 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     assert all(r["kept"] == (r["component_id"] == r["vec_id"]) for r in got)
 
 
+def test_large_leaves_are_split_again_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "LEAF", 50)
+    monkeypatch.setattr(vector_dedup, "SAMPLE", 60)
+    rng = np.random.default_rng(4)
+    v = rng.standard_normal((6000, 64))
+    v[3000:] = v[:3000] + 0.15 * rng.standard_normal((3000, 64))
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    whole = table.select(F.col("embedding").alias("v"), "vec_id", F.lit(1).cast("long").alias("copies"))
+    sizes = vector_dedup.on_leaves(whole).select(F.explode("leaves").alias("leaf")).groupBy("leaf").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 200 < 6000 / 8
+    u = v / np.linalg.norm(v, axis=1, keepdims=True)
+    links = int((u @ u.T >= 0.95).sum()) - 6000
+    found = vector_dedup.near_duplicates(table).agg(F.sum("n_links")).first()[0]
+    assert 0.97 * links <= found <= links
+
+
 def test_url_rules_and_trees(spark):
     rules = [("org/", "allow"), ("example.org/es/", "block"), ("com/de/", "block")]
     urls = [None, "nothing", "http://A.Example.org/es/1?x=1", "https://example.org/en", "http://b.com/de/9#t", "http://notorg/", "http://x.org"]

@@ -1,4 +1,8 @@
-"""Exact top-k search: tiled matrix products of query blocks and vector shards."""
+"""Exact top-k search: tiled matrix products of query blocks and vector shards.
+
+Each tile keeps its k best per query. These lists merge as a tree: MERGE shards' lists into one, then
+MERGE of those, so that no task sorts all that the shards have found for a query.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,8 @@ QUERY_TILE = 2048
 SHARD_TILE = 16384
 #: Columns of a shard that one matrix product takes; with QUERY_TILE it bounds a task's memory.
 STRIPE = 4096
+#: Lists of one query that are merged at a time.
+MERGE = 64
 
 
 def whole_steps(vector: Column, scale: int = 256) -> Column:
@@ -51,6 +57,18 @@ def once_each(scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.maximum.reduceat(scores, first, axis=1), ids[first]
 
 
+def merged(found: DataFrame, shards: int, k: int) -> DataFrame:
+    """query_id, rank, vec_id, score: each query's k best of ``found`` (query_id, shard, vec_id, score)."""
+    list_of = Window.partitionBy("query_id", "shard").orderBy(F.desc("score"), "vec_id")
+    while True:
+        found = found.withColumn("shard", F.floor(F.col("shard") / MERGE)).repartition("query_id", "shard")
+        found = found.groupBy("query_id", "shard", "vec_id").agg(F.max("score").alias("score"))
+        found = found.withColumn("rank", F.row_number().over(list_of)).where(F.col("rank") <= k)
+        shards = -(-shards // MERGE)
+        if shards <= 1:
+            return found.select("query_id", "rank", "vec_id", "score")
+
+
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """Each query's ``k`` highest inner products: query_id, rank (from 1), vec_id, score.
 
@@ -73,7 +91,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     n_query = max(1, -(-queries.count() // QUERY_TILE))
     n_shard = max(spark.sparkContext.defaultParallelism, -(-vectors.count() // SHARD_TILE))
     met = tiles(queries, n_query, "query").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shard - 1))))
-    met = met.join(tiles(vectors, n_shard, "shard"), ["dim", "shard"]).select("dim", "query_rows", "shard_rows")
+    met = met.join(tiles(vectors, n_shard, "shard"), ["dim", "shard"]).select("dim", "query_rows", "shard_rows", "shard")
 
     def matrix(tile: pa.ListScalar, dim: int) -> tuple[np.ndarray, np.ndarray]:
         rows = tile.values
@@ -89,10 +107,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
                     # an id in two stripes is merged below; each has its k best ids, so none is lost
                     scores, near = once_each(products(q, v[at : at + STRIPE]), ids[at : at + STRIPE])
                     row, column = best_of(scores, near, own, k)
-                    found = [own[row], near[column], scores[row, column].astype(np.int64)]
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
+                    shard = np.full(len(row), batch.column(3)[i].as_py())
+                    found = [own[row], shard, near[column], scores[row, column].astype(np.int64)]
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "shard", "vec_id", "score"])
 
-    found = met.mapInArrow(run, "query_id long, vec_id long, score long")
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return merged(met.mapInArrow(run, "query_id long, shard long, vec_id long, score long"), n_shard, k)

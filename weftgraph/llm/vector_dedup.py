@@ -1,12 +1,14 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
 Each tree splits the space by random directions at the median of a sample; vectors near a split go
-to both sides, so close vectors part only if every tree cuts between them. Vectors are compared
-within leaves, and each pair is verified by its exact cosine.
+to both sides, so close vectors part only if every tree cuts between them. A leaf that is still large
+gets a tree of its own, fitted on a sample of that leaf, so leaves stay small however many vectors
+there are. Vectors are compared within leaves, and each pair is verified by its exact cosine.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,27 +26,34 @@ LEAF, PART = 1000, 2048
 SPILL = 0.025
 #: Vectors from which the trees are fitted, at most.
 SAMPLE = 20_000
+#: Vectors of a large leaf from which its own tree is fitted, and those that one task sorts into that tree.
+LEAF_SAMPLE, ROUTED = 4000, 50_000
 
 
 class Tree:
     """A tree of random splits; leaves are numbered from ``first`` on."""
 
-    def __init__(self, sample: np.ndarray, share: float, first: int, rng: np.random.Generator):
-        """share: vectors in all for each one of the sample."""
+    def __init__(
+        self, sample: np.ndarray, share: float, first: int, rng: np.random.Generator, size: int, most: float = 0.9
+    ):
+        """share: vectors in all for each one of the sample; size: vectors on one leaf, roughly.
+
+        A split is only made if neither side gets ``most`` of the vectors or more.
+        """
         self.splits: list[tuple[np.ndarray, float, int, int]] = []
         self.spill = SPILL * (64 / max(1, sample.shape[1])) ** 0.5
-        self.leaves = first
+        self.leaves, self.size, self.most = first, size, most
         self.root = self._grow(sample, share, rng)
 
     def _grow(self, sample: np.ndarray, share: float, rng: np.random.Generator) -> int:
         """Index of a split, or -1 - number for a leaf."""
-        for _ in range(3 if len(sample) * share > LEAF and len(sample) >= 8 else 0):
+        for _ in range(3 if len(sample) * share > self.size and len(sample) >= 8 else 0):
             direction = rng.standard_normal(sample.shape[1])
             direction /= np.linalg.norm(direction)
             along = sample @ direction
             middle = float(np.median(along))
             low, high = sample[along <= middle + self.spill], sample[along >= middle - self.spill]
-            if max(len(low), len(high)) < 0.9 * len(sample):
+            if max(len(low), len(high)) < self.most * len(sample):
                 self.splits.append((direction, middle, 0, 0))
                 k = len(self.splits) - 1
                 self.splits[k] = (direction, middle, self._grow(low, share, rng), self._grow(high, share, rng))
@@ -79,7 +88,7 @@ def grow_forest(vectors: DataFrame, seed: int = 11) -> dict[int, list[Tree]]:
     for length, rows in sorted(by_length.items()):
         sample, forest[length] = unit(np.array(rows, float)), []
         for _ in range(TREES):
-            forest[length].append(Tree(sample, 1 / share, leaves, rng))
+            forest[length].append(Tree(sample, 1 / share, leaves, rng, LEAF))
             leaves = forest[length][-1].leaves
     return forest
 
@@ -125,20 +134,57 @@ def _compare(ids, copies, part, vectors, leaves, leaf: int, parts: tuple[int, in
     return ids[met], links[met], low[label][met]
 
 
-def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
+def split_large_leaves(placed: DataFrame) -> DataFrame:
+    """``placed`` (row, v, leaves, ...) with smaller leaves in place of those of more than 4 * LEAF vectors.
 
-    Vectors link if their cosine is ``least`` or more. ``n_links``: other vectors linked directly;
-    ``component_id``: the smallest vec_id reachable over links; ``kept``: whether that is its own.
-    Null vectors, those with null or non-finite components and those of zeros link with nothing,
-    nor do vectors of different length. Equal vectors are compared once, as one with their count.
-    Rows that repeat a vec_id act as one vector. Other columns are ignored.
+    Repeated until no large leaf can be split; vectors too close to each other for that stay together.
     """
-    v = F.when(usable(F.col("embedding")), F.col("embedding")).alias("v")
-    rows = vectors.select(F.col("vec_id").cast("long"), v)
-    equal = rows.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    equal = cut_lineage(equal, "vectors")
-    forest = grow_forest(equal)
+    size = LEAF
+
+    def vectors_of(table: pa.Table) -> np.ndarray:
+        return unit(table.column("v").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1).astype(float))
+
+    def fit(key: tuple, table: pa.Table) -> pa.Table:
+        leaf, count = (x.as_py() for x in key)
+        # vectors near splits are stored twice, so sides of nearly all vectors would multiply them
+        tree = Tree(vectors_of(table), count / table.num_rows, 0, np.random.default_rng(leaf % 2**63), size, most=0.65)
+        found = pa.table({"leaf": [leaf], "n": [count], "tree": [pickle.dumps(tree)]})
+        return found if tree.splits else found.slice(1)
+
+    def route(table: pa.Table, trees: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return pa.table([pa.array([], pa.int64())] * 3, ["row", "leaf", "side"])
+        row, side = pickle.loads(trees.column("tree")[0].as_py()).leaves_of(vectors_of(table))
+        found = [table.column("row").to_numpy()[row], table.column("leaf").to_numpy()[row], side.astype(np.int64)]
+        return pa.table([pa.array(x) for x in found], ["row", "leaf", "side"])
+
+    while True:
+        members = placed.select("row", "v", F.explode("leaves").alias("leaf"))
+        large = members.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") > 4 * size)
+        large = cut_lineage(large, "large-leaves")
+        if large.isEmpty():
+            return placed
+        sample = members.join(large, "leaf").where(F.pmod(F.xxhash64("row", "leaf"), F.col("n")) < LEAF_SAMPLE)
+        trees = cut_lineage(sample.groupBy("leaf", "n").applyInArrow(fit, "leaf long, n long, tree binary"), "leaf-trees")
+        if trees.isEmpty():
+            return placed
+        parts = F.ceil(F.col("n") / ROUTED)
+        members = members.join(large, "leaf").join(trees.select("leaf"), "leaf", "left_semi")
+        members = members.withColumn("part", F.pmod(F.xxhash64("row"), parts))
+        copies = trees.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+        sides = members.groupBy("leaf", "part").cogroup(copies.groupBy("leaf", "part"))
+        sides = sides.applyInArrow(route, "row long, leaf long, side long")
+        finer = sides.groupBy("row").agg(
+            F.collect_set("leaf").alias("_old"), F.collect_set(F.xxhash64("leaf", "side")).alias("_new")
+        )
+        leaves = F.coalesce(F.array_union(F.array_except("leaves", "_old"), "_new"), "leaves")
+        placed = placed.join(finer, "row", "left").withColumn("leaves", leaves).drop("_old", "_new")
+        placed = cut_lineage(placed, "placed")
+
+
+def on_leaves(vectors: DataFrame) -> DataFrame:
+    """``vectors`` (v, vec_id, copies) with a row number and the leaves that each reaches, over all trees."""
+    forest = grow_forest(vectors)
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,11 +198,28 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
                 row, leaf = (np.concatenate(x) for x in zip(*found))
                 leaf = leaf[np.lexsort((leaf, row))]
                 ends = np.concatenate(([0], np.bincount(row, minlength=len(v)).cumsum())).astype(np.int32)
-                leaves = pa.ListArray.from_arrays(pa.array(ends), pa.array(leaf.astype(np.int32)))
+                leaves = pa.ListArray.from_arrays(pa.array(ends), pa.array(leaf.astype(np.int64)))
                 yield pa.RecordBatch.from_arrays([*part.columns, leaves], [*batch.schema.names, "leaves"])
 
-    kind = dict(equal.dtypes)["v"]
-    placed = cut_lineage(equal.mapInArrow(place, f"v {kind}, vec_id long, copies long, leaves array<int>"), "placed")
+    kind = dict(vectors.dtypes)["v"]
+    placed = vectors.mapInArrow(place, f"v {kind}, vec_id long, copies long, leaves array<long>")
+    return split_large_leaves(cut_lineage(placed.withColumn("row", F.monotonically_increasing_id()), "placed"))
+
+
+def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
+
+    Vectors link if their cosine is ``least`` or more. ``n_links``: other vectors linked directly;
+    ``component_id``: the smallest vec_id reachable over links; ``kept``: whether that is its own.
+    Null vectors, those with null or non-finite components and those of zeros link with nothing,
+    nor do vectors of different length. Equal vectors are compared once, as one with their count.
+    Rows that repeat a vec_id act as one vector. Other columns are ignored.
+    """
+    v = F.when(usable(F.col("embedding")), F.col("embedding")).alias("v")
+    rows = vectors.select(F.col("vec_id").cast("long"), v)
+    equal = rows.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    equal = cut_lineage(equal, "vectors")
+    placed = on_leaves(equal)
     size = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count()
     size = cut_lineage(size.select("leaf", F.ceil(F.col("count") / PART).cast("int").alias("parts")), "leaves")
     dealt = placed.withColumn("leaf", F.explode("leaves")).join(size, "leaf")
