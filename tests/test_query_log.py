@@ -225,3 +225,38 @@ def test_answer_changes_and_file_dependencies_equal_answering_twice(spark, tmp_p
     report = rows(query_log.query_shape_report(spark, data))
     n = {q: sum(a[0] == q for a in before) for q in (1, 2, 8)}
     assert report == [(1, 2, n[1]), (2, 1, n[2]), (8, 1, n[8])]
+
+
+def test_answer_periods_and_the_standing_log_equal_answering_at_every_time(spark, tmp_path):
+    from datetime import datetime, timedelta, timezone
+
+    from weftgraph.plans import changes, query_log
+    from weftgraph.plans.inputs import graph
+
+    data = str(tmp_path)
+    _small_folder(spark, data)
+    feed = f"{data}/triple_changes.parquet"
+    # Made-up changes: triples lost and regained, two changes at one time, one without effect.
+    triples = random_graph(6)
+    more = [(200 + i, 100 + i, "add", t) for i, t in enumerate(triples[::8])]
+    more += [(300, 110, "delete", triples[1]), (301, 110, "add", triples[1]), (302, 120, "delete", triples[2]), (303, 130, "delete", triples[2])]
+    frame = spark.createDataFrame([(i, at, op, " ".join(t) + " .") for i, at, op, t in more], "change_id long, at long, op string, statement string")
+    times = ["timestamp_seconds(at) changed_at", "timestamp_seconds(at) received_at"]
+    frame.selectExpr("change_id", "op", "statement", *times).write.mode("append").parquet(feed)
+    pats = _parsed(spark).patterns
+
+    def answers(triples):
+        return set(rows(answers_text(evaluate_workload(triples, pats))))
+
+    found = query_log.query_log_answer_periods(spark, data)
+    found = found.selectExpr("query_id", "keys", "vals", "unix_micros(valid_from) a", "unix_micros(valid_to) b").collect()
+    start = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    for at in (None, 93, 110, 125):
+        moment = -1 if at is None else at * 10**6
+        held = [(r.query_id, r.keys, r.vals) for r in found if (r.a is None or r.a <= moment) and (r.b is None or moment < r.b)]
+        then = graph(spark, data) if at is None else changes.triples_as_of(spark, data, start + timedelta(seconds=at))
+        assert sorted(held) == sorted(answers(then)), at
+    assert len({(r.query_id, r.vals) for r in found}) < len(found)  # some answer came back
+
+    last = answers(changes.apply_triple_changes(spark, data))
+    assert set(rows(query_log.stream_standing_query_log(spark, data, max_files=9))) == last

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weftgraph.operators.changes import KEY, latest_changes
 from weftgraph.operators.failure_causes import failure_causes
+from weftgraph.operators.history import answer_periods, with_absences
 from weftgraph.operators.query_shapes import query_shapes
 from weftgraph.operators.workload import answer_counts, answers_text, evaluate_workload
 from weftgraph.operators.workload_partial import answers_and_partial_matches, best_workload_matches, partial_workload
@@ -18,6 +19,8 @@ from weftgraph.sources.query_log import ParsedLog
 from weftgraph.sources.query_log import parse_query_log as _parse
 from weftgraph.sources.query_log import query_variables as _variables
 from weftgraph.sources.query_log import term_kinds
+from weftgraph.streaming.common import parquet_stream
+from weftgraph.streaming.query_log import stream_standing_query_log as _standing_log
 
 
 def parsed_log(spark: SparkSession, data_dir: str, log: str = "query_lines") -> ParsedLog:
@@ -161,6 +164,19 @@ def query_log_answer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.where(F.size("marks") == 1).select("query_id", "keys", "vals", F.col("marks")[0].alias("change"))
 
 
+def query_log_answer_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each answer of the logged queries held: (query_id, keys, vals, valid_from, valid_to), a row for each span."""
+    history = with_absences(graph(spark, data_dir), valid_changes(table(spark, data_dir, "triple_changes")))
+    return answer_periods(answers_text(evaluate_workload(*_log_inputs(spark, data_dir, history))))
+
+
+def stream_standing_query_log(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Answers (query_id, keys, vals) of all logged queries, kept current under the change stream."""
+    changes = parquet_stream(spark, f"{data_dir.rstrip('/')}/triple_changes.parquet", max_files)
+    base, patterns = _log_inputs(spark, data_dir)
+    return _standing_log(spark, base, changes, patterns, fresh_dir(spark, "standing-log"))
+
+
 def query_file_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each logged query and dump file, how many answers need the file: (query_id, file_name, n_answers).
 
