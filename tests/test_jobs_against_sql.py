@@ -26,6 +26,7 @@ JOBS = {
     "unused_predicate": (patterns.bgp_no_match, patterns.UNUSED_PREDICATE_SQL),
     "address_city": (patterns.bgp_blank_node_join, patterns.ADDRESS_CITY_SQL),
     "age_21": (patterns.bgp_typed_literal, patterns.AGE_21_WITH_DEPARTMENT_SQL),
+    "taught_by_head": (patterns.bgp_taught_by_head, patterns.TAUGHT_BY_HEAD_SQL),
     "load": (loading.load_ntriples, loading.TRIPLES_SQL),
     "statements": (loading.read_ntriple_statements, loading.STATEMENTS_SQL),
     "rejected_lines": (loading.rejected_ntriple_lines, loading.REJECTED_LINES_SQL),

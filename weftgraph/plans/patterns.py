@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weftgraph.plans.inputs import RDF_TYPE, answer, un
+from weftgraph.operators.semi_join import reduced_bgp
+from weftgraph.plans.inputs import RDF_TYPE, answer, stored_graph, un
 from weftgraph.plans.sql import bgp_sql
 
 STUDENT0 = "<http://data.example/p0/u0/d0/student0>"
@@ -55,6 +56,12 @@ ADVISOR_SNOWFLAKE = [
     ("?p", un("worksFor"), "?d"),
     ("?d", un("subOrganizationOf"), "?u"),
 ]
+# Acquaintances who take a course of a department head: the selective pattern is at the far end.
+TAUGHT_BY_HEAD = FRIEND_OF_FRIEND[:1] + [
+    ("?y", un("takesCourse"), "?c"),
+    ("?t", un("teacherOf"), "?c"),
+    ("?t", un("headOf"), "?d"),
+]
 # Resources that know themselves: a repeated variable.
 KNOWS_SELF = [("?x", un("knows"), "?x")]
 # Two unrelated patterns: universities times department heads.
@@ -160,6 +167,12 @@ def bgp_typed_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer(spark, data_dir, AGE_21_WITH_DEPARTMENT)
 
 
+def bgp_taught_by_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who knows someone that takes a course of a department head; triples of no answer are left out before the joins."""
+    triples = stored_graph(spark, data_dir, {p for _, p, _ in TAUGHT_BY_HEAD})
+    return reduced_bgp(triples, TAUGHT_BY_HEAD)
+
+
 # Reference SQL of each job, built from the same pattern lists.
 KNOWS_SQL = bgp_sql(KNOWS)
 GRADUATE_STUDENTS_SQL = bgp_sql(GRADUATE_STUDENTS)
@@ -179,3 +192,4 @@ UNIVERSITIES_AND_HEADS_SQL = bgp_sql(UNIVERSITIES_AND_HEADS)
 UNUSED_PREDICATE_SQL = bgp_sql(UNUSED_PREDICATE)
 ADDRESS_CITY_SQL = bgp_sql(ADDRESS_CITY)
 AGE_21_WITH_DEPARTMENT_SQL = bgp_sql(AGE_21_WITH_DEPARTMENT)
+TAUGHT_BY_HEAD_SQL = bgp_sql(TAUGHT_BY_HEAD)
