@@ -27,6 +27,8 @@ JOBS = {
     "address_city": (patterns.bgp_blank_node_join, patterns.ADDRESS_CITY_SQL),
     "age_21": (patterns.bgp_typed_literal, patterns.AGE_21_WITH_DEPARTMENT_SQL),
     "taught_by_head": (patterns.bgp_taught_by_head, patterns.TAUGHT_BY_HEAD_SQL),
+    "acquainted_classmates": (patterns.bgp_acquainted_classmates, patterns.ACQUAINTED_CLASSMATES_SQL),
+    "taught_by_alumni": (patterns.bgp_taught_by_alumni, patterns.TAUGHT_BY_ALUMNI_SQL),
     "load": (loading.load_ntriples, loading.TRIPLES_SQL),
     "statements": (loading.read_ntriple_statements, loading.STATEMENTS_SQL),
     "rejected_lines": (loading.rejected_ntriple_lines, loading.REJECTED_LINES_SQL),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weftgraph.operators.cycle_join import cyclic_bgp
 from weftgraph.operators.semi_join import reduced_bgp
 from weftgraph.plans.inputs import RDF_TYPE, answer, stored_graph, un
 from weftgraph.plans.sql import bgp_sql
@@ -56,6 +57,16 @@ ADVISOR_SNOWFLAKE = [
     ("?p", un("worksFor"), "?d"),
     ("?d", un("subOrganizationOf"), "?u"),
 ]
+# Acquaintances who take a course together: popular courses are hot vertices of the cycle.
+ACQUAINTED_CLASSMATES = KNOWS + [("?x", un("takesCourse"), "?c"), ("?y", un("takesCourse"), "?c")]
+# Students taught by someone with a degree of the student's own university: a cycle of five.
+TAUGHT_BY_ALUMNI = [
+    ("?x", un("memberOf"), "?d"),
+    ("?d", un("subOrganizationOf"), "?u"),
+    ("?p", un("degreeFrom"), "?u"),
+    ("?p", un("teacherOf"), "?c"),
+    ("?x", un("takesCourse"), "?c"),
+]
 # Acquaintances who take a course of a department head: the selective pattern is at the far end.
 TAUGHT_BY_HEAD = FRIEND_OF_FRIEND[:1] + [
     ("?y", un("takesCourse"), "?c"),
@@ -173,6 +184,16 @@ def bgp_taught_by_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduced_bgp(triples, TAUGHT_BY_HEAD)
 
 
+def bgp_acquainted_classmates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who knows someone that takes the same course, without pairing all students of a course."""
+    return cyclic_bgp(stored_graph(spark, data_dir, {p for _, p, _ in ACQUAINTED_CLASSMATES}), ACQUAINTED_CLASSMATES)
+
+
+def bgp_taught_by_alumni(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students with the courses they take from graduates of their own university."""
+    return cyclic_bgp(stored_graph(spark, data_dir, {p for _, p, _ in TAUGHT_BY_ALUMNI}), TAUGHT_BY_ALUMNI)
+
+
 # Reference SQL of each job, built from the same pattern lists.
 KNOWS_SQL = bgp_sql(KNOWS)
 GRADUATE_STUDENTS_SQL = bgp_sql(GRADUATE_STUDENTS)
@@ -193,3 +214,5 @@ UNUSED_PREDICATE_SQL = bgp_sql(UNUSED_PREDICATE)
 ADDRESS_CITY_SQL = bgp_sql(ADDRESS_CITY)
 AGE_21_WITH_DEPARTMENT_SQL = bgp_sql(AGE_21_WITH_DEPARTMENT)
 TAUGHT_BY_HEAD_SQL = bgp_sql(TAUGHT_BY_HEAD)
+ACQUAINTED_CLASSMATES_SQL = bgp_sql(ACQUAINTED_CLASSMATES)
+TAUGHT_BY_ALUMNI_SQL = bgp_sql(TAUGHT_BY_ALUMNI)
