@@ -30,6 +30,13 @@ def with_offers(found: DataFrame, sides: Mapping[str, DataFrame]) -> DataFrame:
     return found.withColumn("_offers", F.array(*offers)).drop(*offers)
 
 
+def _rows_after(found: DataFrame, bound: str, side: DataFrame) -> float:
+    """Number of rows of ``found`` joined with ``side`` on ``bound``, from counts per value."""
+    counts = found.groupBy(bound).agg(F.count("*").cast("double").alias("_n"))
+    counts = counts.join(side.groupBy(bound).agg(F.count("*").alias("_m")), bound)
+    return counts.agg(F.sum(F.col("_n") * F.col("_m"))).first()[0] or 0
+
+
 def _closed(found: DataFrame, new: str, sides: Mapping[str, DataFrame]) -> DataFrame:
     """``found`` joined with all ``sides``, each a (bound variable, ``new``) table, from the shortest side of each row."""
     shortest = F.array_position("_offers", F.array_min("_offers")) - 1
@@ -50,8 +57,8 @@ def _closed(found: DataFrame, new: str, sides: Mapping[str, DataFrame]) -> DataF
 def cyclic_bgp(triples: DataFrame, patterns: Sequence[Sequence[str]]) -> DataFrame:
     """The answers of ``bgp`` for patterns that hang together by shared variables, one variable at a time.
 
-    ``triples`` are distinct and read several times; store them first. Without a cycle this is a plain
-    join chain.
+    ``triples`` are distinct and read several times; store them first. Where variables are added along a
+    chain, exact counts per value choose the next one, so that a hot vertex comes last.
     """
     pats = normalize_patterns(patterns)
     order = join_order(pats)
@@ -74,7 +81,11 @@ def cyclic_bgp(triples: DataFrame, patterns: Sequence[Sequence[str]]) -> DataFra
                 links.setdefault(new, {}).setdefault(known[0], frame)
         if not links:
             break
-        new = max(links, key=lambda v: len(links[v]))  # the first of those with most sides
+        new = max(links, key=lambda v: len(links[v]))
+        if len(links) > 1 and len(links[new]) == 1:
+            # no cycle closes yet: take the variable that adds the fewest rows
+            found = cut_lineage(found, "found")
+            new = min(links, key=lambda v: _rows_after(found, *next(iter(links[v].items()))))
         sides = links[new]
         if len(sides) > 1:
             found = _closed(found, new, sides)
