@@ -36,12 +36,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data in their texts masked; n_chars follows the new text."""
     found = personal_data.personal_spans(docs)
-    text = personal_data.masked(F.col("row.text"), F.col("spans"))
-    found = found.select("row.*", text.alias("_masked"), F.size("spans").alias("_spans"))
-    new = {"text": F.col("_masked")}
+    text = personal_data.masked(F.col("row.text"), F.col("spans")).alias("clean")
+    found = found.select("row", text, F.size("spans").alias("n"))
+    row = F.col("row").withField("text", F.col("clean"))
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col("_spans") > 0, F.length("_masked")).otherwise(F.col("n_chars")).cast("long")
-    return found.withColumns(new).select(*docs.columns)
+        n_chars = F.when(F.col("n") > 0, F.length("clean")).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", n_chars.cast("long"))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
