@@ -7,7 +7,7 @@ import random
 from helpers import rows
 
 from weftgraph import bgp
-from weftgraph.operators.workload import answer_counts, answers_text, evaluate_workload
+from weftgraph.operators.workload import answer_counts, answers_text, best_order, evaluate_workload
 from weftgraph.sources.query_log import parse_query_log, query_variables, term_kinds
 
 LOG_SCHEMA = "query_id long, line_no int, line string"
@@ -260,3 +260,13 @@ def test_answer_periods_and_the_standing_log_equal_answering_at_every_time(spark
 
     last = answers(changes.apply_triple_changes(spark, data))
     assert set(rows(query_log.stream_standing_query_log(spark, data, max_files=9))) == last
+
+
+def test_join_order_follows_growth_not_size():
+    # The second pattern is the smallest after the first, but all its 1000 triples meet in one object.
+    hub = [("?x", "?h", 10, 10, 1), ("?y", "?h", 1000, 1000, 1)]
+    chain = [("?x", "?z", 1500, 1500, 1500), ("?z", "?y", 1500, 1500, 1500)]
+    assert best_order(hub + chain) == [0, 2, 3, 1]
+    # patterns without variables come last, unrelated parts after the first one is done
+    assert best_order([("<a>", "<b>", 1, 1, 1), ("?x", "?y", 5, 5, 5), ("?u", "?v", 2, 2, 2), ("?y", "?z", 9, 9, 9)])[-1] == 0
+    assert best_order([("<a>", "<b>", 0, 0, 0)]) == [0] and best_order([]) == []
