@@ -131,6 +131,13 @@ def test_rows_that_share_or_lack_a_doc_id_are_kept(spark):
     assert ids == [(0, 0), (0, 0), (0, 7), (1, 1), (2, 2), (7, 7), (7, 7), (9, 1)]
 
 
+def test_top_k_gathers_no_vectors_on_the_driver(spark):
+    table = spark.range(200).selectExpr("id as vec_id", "array(double(id % 7), double(id % 11)) as embedding")
+    found = exact_search.top_k(table.where("vec_id % 50 = 0"), table)
+    assert found.count() == 20
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_top_k_equals_sorting(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.integers(-2, 3, 4).astype(float).tolist(), "x") for i in range(300)]

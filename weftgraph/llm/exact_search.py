@@ -57,6 +57,26 @@ def once_each(scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.maximum.reduceat(scores, first, axis=1), ids[first]
 
 
+def runs(batch: pa.RecordBatch, n: int) -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
+    """The stretches of ``batch`` with equal whole numbers in its first ``n`` columns, and these numbers."""
+    keys = np.stack([batch.column(i).to_numpy() for i in range(n)], axis=1)
+    starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1)))) if len(keys) else []
+    for start, end in zip(starts, [*starts[1:], len(keys)]):
+        yield tuple(keys[start].tolist()), batch.slice(start, end - start)
+
+
+def best_in_shard(
+    shard: int, own: np.ndarray, q: np.ndarray, ids: np.ndarray, v: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    """query_id, shard, vec_id, score: for each stripe of the shard, the k best of every query ``q``."""
+    for at in range(0, len(ids), STRIPE):
+        # an id in two stripes is merged later; each has its k best ids, so none is lost
+        scores, near = once_each(products(q, v[at : at + STRIPE]), ids[at : at + STRIPE])
+        row, column = best_of(scores, near, own, k)
+        found = [own[row], np.full(len(row), shard), near[column], scores[row, column].astype(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "shard", "vec_id", "score"])
+
+
 def merged(found: DataFrame, shards: int, k: int) -> DataFrame:
     """query_id, rank, vec_id, score: each query's k best of ``found`` (query_id, shard, vec_id, score)."""
     list_of = Window.partitionBy("query_id", "shard").orderBy(F.desc("score"), "vec_id")
@@ -77,38 +97,32 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     its vec_id. Ties go to the smaller vec_id; all candidates come back if there are fewer than
     ``k``. Rows that repeat a vec_id count once, with their highest score. Other columns are ignored.
 
-    Queries and vectors are dealt into tiles, and every query tile meets every shard tile in a
-    task of its own kind: memory is bounded by the tile sizes, work by queries times vectors.
+    Vectors are dealt into shards, and every query meets every shard: a shard's vectors come first in
+    its partition and the queries stream past them, so memory is bounded by the tile sizes, work by
+    queries times vectors. Rows only move by a shuffle; no table is gathered on the driver.
     """
-    spark = vectors.sparkSession
+    n_shard = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-vectors.count() // SHARD_TILE))
 
-    def tiles(table: DataFrame, n: int, name: str) -> DataFrame:
+    def rows(table: DataFrame, shard: Column, asks: int) -> DataFrame:
         kept = table.select(F.col("vec_id").cast("long"), F.col("embedding").alias("v")).where("size(v) > 0")
-        of = F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-        rows = F.sort_array(F.collect_list(F.struct("vec_id", "v"))).alias(f"{name}_rows")
-        return kept.groupBy(F.size("v").alias("dim"), of.alias(name)).agg(rows)
-
-    n_query = max(1, -(-queries.count() // QUERY_TILE))
-    n_shard = max(spark.sparkContext.defaultParallelism, -(-vectors.count() // SHARD_TILE))
-    met = tiles(queries, n_query, "query").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shard - 1))))
-    met = met.join(tiles(vectors, n_shard, "shard"), ["dim", "shard"]).select("dim", "query_rows", "shard_rows", "shard")
+        return kept.select(shard.alias("shard"), F.size("v").alias("dim"), F.lit(asks).alias("asks"), "vec_id", "v")
 
-    def matrix(tile: pa.ListScalar, dim: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = tile.values
-        return rows.field("vec_id").to_numpy(), rows.field("v").flatten().to_numpy().reshape(-1, dim)
+    own_shard = F.pmod(F.xxhash64("vec_id"), F.lit(n_shard)).cast("int")
+    met = rows(vectors, own_shard, 0).union(rows(queries, F.explode(F.sequence(F.lit(0), F.lit(n_shard - 1))), 1))
+    met = met.repartition(n_shard, "shard").sortWithinPartitions("shard", "dim", "asks", "vec_id")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, held = None, []
         for batch in batches:
-            for i in range(batch.num_rows):
-                dim = batch.column(0)[i].as_py()
-                own, q = matrix(batch.column(1)[i], dim)
-                ids, v = matrix(batch.column(2)[i], dim)
-                for at in range(0, len(ids), STRIPE):
-                    # an id in two stripes is merged below; each has its k best ids, so none is lost
-                    scores, near = once_each(products(q, v[at : at + STRIPE]), ids[at : at + STRIPE])
-                    row, column = best_of(scores, near, own, k)
-                    shard = np.full(len(row), batch.column(3)[i].as_py())
-                    found = [own[row], shard, near[column], scores[row, column].astype(np.int64)]
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "shard", "vec_id", "score"])
+            for (shard, dim, asks), part in runs(batch, 3):
+                ids, v = part.column(3).to_numpy(), part.column(4).flatten().to_numpy().reshape(-1, dim)
+                if not asks:
+                    if tile != (shard, dim):
+                        tile, held = (shard, dim), []
+                    held.append((ids, v))
+                elif tile == (shard, dim):
+                    held = [tuple(np.concatenate(x) for x in zip(*held))] if len(held) > 1 else held
+                    for at in range(0, len(ids), QUERY_TILE):
+                        yield from best_in_shard(shard, ids[at : at + QUERY_TILE], v[at : at + QUERY_TILE], *held[0], k)
 
     return merged(met.mapInArrow(run, "query_id long, shard long, vec_id long, score long"), n_shard, k)
