@@ -9,7 +9,7 @@ from test_bgp import SCHEMA, SHAPES, random_graph
 
 from weftgraph import bgp
 from weftgraph.operators.bgp import pattern_frame
-from weftgraph.operators.cycle_join import cyclic_bgp, with_offers
+from weftgraph.operators.cycle_join import bgp_in_parts, cyclic_bgp, with_offers
 
 CYCLES = {
     "five": [("?a", "<p>", "?b"), ("?b", "<q>", "?c"), ("?d", "<p>", "?c"), ("?d", "<q>", "?e"), ("?e", "<p>", "?a")],
@@ -26,6 +26,17 @@ def test_answers_equal_plain_joins(spark):
             assert rows(cyclic_bgp(triples, patterns)) == rows(bgp(triples, patterns)), name
 
 
+def test_parts_of_a_cycle_meet_at_both_ends(spark):
+    triples = spark.createDataFrame(random_graph(5, n=22), SCHEMA)
+    five = CYCLES["five"]
+    found = bgp_in_parts(triples, [five[:3], five[3:]])
+    assert found.columns == bgp(triples, five).columns
+    assert rows(found) == rows(bgp(triples, five)) != []
+    # the last join tests both shared variables at once
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert joins[0].count(" = ") == 2
+
+
 def test_unrelated_patterns_are_refused(spark):
     with pytest.raises(ValueError):
         cyclic_bgp(spark.createDataFrame([], SCHEMA), SHAPES["disconnected"])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftgraph.functions.terms import var_name
-from weftgraph.operators.bgp import join_order, normalize_patterns, pattern_frame, pattern_variables, variables_of
+from weftgraph.operators.bgp import bgp, join_order, normalize_patterns, pattern_frame, pattern_variables, variables_of
 from weftgraph.session import cut_lineage
 
 
@@ -95,3 +95,16 @@ def cyclic_bgp(triples: DataFrame, patterns: Sequence[Sequence[str]]) -> DataFra
         bound.append(new)
         frames = [f for f in frames if not any(f[0] is side for side in sides.values())]
     return found.select(*(var_name(v) for v in variables_of(pats)))
+
+
+def bgp_in_parts(triples: DataFrame, parts: Sequence[Sequence[Sequence[str]]]) -> DataFrame:
+    """The answers of ``bgp`` for the patterns of all ``parts``, each part answered on its own.
+
+    The parts' answers are joined on all variables they share. For a cycle cut into two paths these are
+    both ends, so no row follows a path that does not close.
+    """
+    found = bgp(triples, parts[0])
+    for part in parts[1:]:
+        answers = bgp(triples, part)
+        found = found.join(answers, [c for c in found.columns if c in answers.columns])
+    return found.select(*(var_name(v) for v in variables_of([p for part in parts for p in part])))
