@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from helpers import rows
+from pyspark.sql import functions as F
 
 from weftgraph.plans.loading import load_text_dumps
 from weftgraph.session import cut_lineage, remove_intermediates
+from weftgraph.sources import ntriples
 from weftgraph.sources.ntriples import distinct_triples, parsed_lines, read_statements, rejected_lines
 
 # Made-up dump lines covering the spacing and term forms the loader must accept or reject.
@@ -60,6 +62,14 @@ def test_rejected_lines_keep_their_text(spark):
     assert got == sorted(REJECTED)
 
 
+def test_a_task_compares_few_statements_of_a_large_graph(spark, monkeypatch):
+    monkeypatch.setattr(ntriples, "TASK_LINES", 100)
+    lines = spark.range(10_000).selectExpr("concat('<s', id % 9000, '> <p> <o> .') as line")
+    triples = ntriples.triples_from_lines(lines)
+    per_task = triples.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert per_task[0] == 9000 and per_task[1] < 200
+
+
 def test_distinct_triples_merge_spacing_variants(spark):
     triples = distinct_triples(read_statements(_frame(spark, LINES)))
     got = rows(triples)
