@@ -23,6 +23,7 @@ from weftgraph.sources.ntriples import (
     read_text_files,
     read_triple_table,
     rejected_lines,
+    together,
     with_line_numbers,
     write_triple_table,
 )
@@ -143,9 +144,10 @@ def write_triples_by_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_statement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements written on two or more accepted lines: how many lines and files."""
-    stmts = read_statements(table(spark, data_dir, "nt_lines"))
+    lines = table(spark, data_dir, "nt_lines")
     return (
-        stmts.groupBy("s", "p", "o")
+        together(read_statements(lines).select("s", "p", "o", "file_name"), lines.count())
+        .groupBy("s", "p", "o")
         .agg(F.count("*").alias("n_lines"), F.countDistinct("file_name").alias("n_files"))
         .filter(F.col("n_lines") >= 2)
     )
