@@ -132,9 +132,14 @@ def approx_predicate_distincts(triples: DataFrame, rsd: float = 0.01) -> DataFra
 
 def terminal_vertices(triples: DataFrame) -> DataFrame:
     """Terms that are an object of some triple and the subject of none, as ``v``."""
-    objects = triples.select(F.col("o").alias("v")).distinct()
-    subjects = triples.select(F.col("s").alias("v"))
-    return objects.join(subjects, "v", "left_anti")
+    ends = _ends(triples).groupBy(F.col("term").alias("v")).agg(F.max("out").alias("out"))
+    return ends.where(F.col("out") == 0).select("v")
+
+
+def _ends(triples: DataFrame) -> DataFrame:
+    """Both ends of every triple: (term, out, in), with out = 1 for its subject and in = 1 for its object."""
+    ends = [F.struct(F.col(c).alias("term"), F.lit(n).alias("out"), F.lit(1 - n).alias("in")) for c, n in (("s", 1), ("o", 0))]
+    return triples.select(F.inline(F.array(*ends)))
 
 
 def vertex_degrees(triples: DataFrame) -> DataFrame:
