@@ -144,13 +144,7 @@ def _ends(triples: DataFrame) -> DataFrame:
 
 def vertex_degrees(triples: DataFrame) -> DataFrame:
     """Out- and in-degree of every node (a self-loop counts once in each)."""
-    out_deg = triples.groupBy(F.col("s").alias("term")).agg(F.count("*").alias("out_degree"))
-    in_deg = triples.groupBy(F.col("o").alias("term")).agg(F.count("*").alias("in_degree"))
-    return out_deg.join(in_deg, "term", "full_outer").select(
-        "term",
-        F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree"),
-        F.coalesce("in_degree", F.lit(0)).cast("long").alias("in_degree"),
-    )
+    return _ends(triples).groupBy("term").agg(F.sum("out").alias("out_degree"), F.sum("in").alias("in_degree"))
 
 
 def class_instance_counts(triples: DataFrame, type_predicate: str) -> DataFrame:
