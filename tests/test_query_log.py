@@ -270,3 +270,19 @@ def test_join_order_follows_growth_not_size():
     # patterns without variables come last, unrelated parts after the first one is done
     assert best_order([("<a>", "<b>", 1, 1, 1), ("?x", "?y", 5, 5, 5), ("?u", "?v", 2, 2, 2), ("?y", "?z", 9, 9, 9)])[-1] == 0
     assert best_order([("<a>", "<b>", 0, 0, 0)]) == [0] and best_order([]) == []
+
+
+def test_queries_that_ask_the_same_are_evaluated_once(spark):
+    advisor, works = "<http://ex/advisor>", "<http://ex/worksFor>"
+    asked = {
+        1: [("?x", advisor, "?y"), ("?y", works, "?d")],
+        2: [("?a", advisor, "?b"), ("?b", works, "?x")],
+        3: [("?x", advisor, "?x"), ("?x", works, "?d")],
+    }
+    pats = [(q, i, *p) for q, plist in asked.items() for i, p in enumerate(plist)]
+    pats = spark.createDataFrame(pats, "query_id long, pattern_id int, s string, p string, o string")
+    result = evaluate_workload(spark.createDataFrame(random_graph(3), SCHEMA), pats)
+    assert {r.query_id for r in result.found.collect()} <= {1, 3}
+    got = rows(answers_text(result))
+    assert {keys for q, keys, _ in got if q == 2} == {"?a\t?b\t?x"}
+    assert [vals for q, _, vals in got if q == 1] == [vals for q, _, vals in got if q == 2] != []
