@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftgraph.operators import graph as g
-from weftgraph.plans.inputs import RDF_TYPE, graph, stored_graph, table
+from weftgraph.plans.inputs import RDF_TYPE, graph, table
 from weftgraph.plans.sql import STATEMENTS_CTE, STATEMENT_RE2, SKIPPED_RE2
 from weftgraph.session import cut_lineage, fresh_dir
 from weftgraph.sources.ntriples import (
@@ -89,13 +89,13 @@ def node_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge list ``(src, dst, p)`` of the graph."""
-    triples = stored_graph(spark, data_dir)
+    triples = cut_lineage(graph(spark, data_dir), "graph")
     return g.encode_edges(triples, g.node_dictionary(g.node_set(triples)))
 
 
 def decode_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded edges decorated back with both endpoint terms (round-trips to T)."""
-    triples = stored_graph(spark, data_dir)
+    triples = cut_lineage(graph(spark, data_dir), "graph")
     dictionary = g.node_dictionary(g.node_set(triples))
     return g.decode_triplets(g.encode_edges(triples, dictionary), dictionary)
 
