@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from helpers import rows
+from helpers import bag, rows
 from pyspark.sql import functions as F
 
 from weftgraph.plans.loading import load_text_dumps
 from weftgraph.session import cut_lineage, remove_intermediates
 from weftgraph.sources import ntriples
-from weftgraph.sources.ntriples import distinct_triples, parsed_lines, read_statements, rejected_lines
+from weftgraph.sources.ntriples import (
+    distinct_triples,
+    parsed_lines,
+    read_statements,
+    rejected_lines,
+    triples_by_subject,
+    triples_from_lines,
+)
 
 # Made-up dump lines covering the spacing and term forms the loader must accept or reject.
 LINES = [
@@ -118,3 +125,13 @@ def test_intermediate_tables_are_removed_on_request(spark):
     folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
     assert folder.exists() and remove_intermediates(spark) >= 1
     assert not folder.exists() and remove_intermediates(spark) == 0
+
+
+def test_triples_by_subject_are_whole_and_in_order(spark):
+    statements = [f"<s{i * 7 % 50}>{' ' * (1 + i % 2)}<p> <o{i * 7 % 100}> ." for i in range(400)] + [f"<hot> <p> <o{i}> ." for i in range(400)]
+    lines = spark.createDataFrame([(line,) for line in statements], "line string")
+    triples = triples_by_subject(lines)
+    assert bag(triples) == bag(triples_from_lines(lines))
+    parts = [part for part in triples.rdd.glom().collect() if part]
+    assert [tuple(row) for part in parts for row in part] == rows(triples)
+    assert sum(any(row.s == "<hot>" for row in part) for part in parts) > 1

@@ -24,6 +24,7 @@ from weftgraph.sources.ntriples import (
     read_triple_table,
     rejected_lines,
     together,
+    triples_by_subject,
     with_line_numbers,
     write_triple_table,
 )
@@ -89,13 +90,13 @@ def node_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge list ``(src, dst, p)`` of the graph."""
-    triples = cut_lineage(graph(spark, data_dir), "graph")
+    triples = cut_lineage(triples_by_subject(table(spark, data_dir, "nt_lines")), "graph")
     return g.encode_edges(triples, g.node_dictionary(g.node_set(triples)))
 
 
 def decode_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded edges decorated back with both endpoint terms (round-trips to T)."""
-    triples = cut_lineage(graph(spark, data_dir), "graph")
+    triples = cut_lineage(triples_by_subject(table(spark, data_dir, "nt_lines")), "graph")
     dictionary = g.node_dictionary(g.node_set(triples))
     return g.decode_triplets(g.encode_edges(triples, dictionary), dictionary)
 

@@ -79,14 +79,17 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _n_tasks(spark: SparkSession, n_lines: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, -(-n_lines // TASK_LINES))
+
+
 def together(statements: DataFrame, n_lines: int) -> DataFrame:
     """``statements`` of ``n_lines`` lines, those of one triple in one partition, TASK_LINES or so in each.
 
     Few statements are repeated. Combining them before the shuffle would keep nearly all that a task
     reads in its memory; here a task's memory stays the same however large the graph is.
     """
-    n = max(statements.sparkSession.sparkContext.defaultParallelism, -(-n_lines // TASK_LINES))
-    return statements.repartition(n, "s", "p", "o")
+    return statements.repartition(_n_tasks(statements.sparkSession, n_lines), "s", "p", "o")
 
 
 def distinct_triples(statements: DataFrame, n_lines: int | None = None) -> DataFrame:
@@ -98,6 +101,17 @@ def distinct_triples(statements: DataFrame, n_lines: int | None = None) -> DataF
     return together(statements.select("s", "p", "o"), n_lines).dropDuplicates(["s", "p", "o"])
 
 
+def triples_by_subject(lines: DataFrame) -> DataFrame:
+    """The triple table T in order of s, p, o: a subject's triples lie side by side.
+
+    Jobs that store T and then join it by its terms move less this way, as neighbours share most of
+    their text. Lines are parsed twice, first for the bounds of the partitions, which split a subject with very many triples.
+    """
+    statements = read_statements(lines, keep=[])
+    n = _n_tasks(statements.sparkSession, lines.count())
+    return statements.repartitionByRange(n, *"spo").dropDuplicates().sortWithinPartitions(*"spo")
+
+
 def triples_from_lines(lines: DataFrame, predicates: Iterable[str] | None = None) -> DataFrame:
     """Parse lines and de-duplicate: the triple table T (optionally only some predicates).
 
