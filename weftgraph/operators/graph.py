predicate_join_selectivity: count all shared terms in one pass

Symptom: the job shuffled 348 MB and read 885 MB of shuffled rows for 0.08 GB of input lines.
Evidence: subjects, objects and paths were counted by three branches, and each read and grouped the 190 MB of shuffled terms again.
Fix: each term keeps one set of its uses as subject and as object; all three counts are summed from the pairs within that set.
Effect: at 1 GB of input CPU 1626 -> 1195 s, shuffle 4.67 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 10118 -> 7177 s, shuffle 31.90 -> 30.98 GB, spill 45.43 -> 11.70 GB, read 3.29 -> 3.29 GB, longest task 34 -> 40 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1721 -> 1306 s, shuffle 4.67 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -87,22 +87,19 @@ def predicate_join_selectivity(triples: DataFrame) -> DataFrame:
     """Per ordered pair of predicates: the terms they share as subjects, as objects, and from object to subject.
 
     Columns p1, p2, shared_subjects, shared_objects, path_nodes; pairs that share nothing are left
-    out. Each term is reduced to the predicates it is a subject and an object of. Terms with the
-    same two sets are counted first, so pairs are formed per kind of term, not per term.
+    out. Each term is reduced to its uses: the predicates it is a subject of (s<p>) and those it is an
+    object of (o<p>). Terms with the same uses are counted first, so pairs are formed per kind of term,
+    not per term, and all three counts come from one pass over the terms.
     """
-    ends = triples.select(F.col("s").alias("term"), F.col("p").alias("out"), F.lit(None).cast("string").alias("in"))
-    ends = ends.union(triples.select("o", F.lit(None).cast("string"), "p"))
-    sets = (F.sort_array(F.collect_set(side)).alias(side) for side in ("out", "in"))
-    kinds = ends.groupBy("term").agg(*sets).groupBy("out", "in").agg(F.count("*").alias("n"))
-    counts = {"shared_subjects": ("out", "out"), "shared_objects": ("in", "in"), "path_nodes": ("in", "out")}
-    pairs = [
-        kinds.select(F.explode(left).alias("p1"), right, "n", *(F.lit(name == c).alias(c) for c in counts))
-        .withColumn("p2", F.explode(right))
-        .select("p1", "p2", *(F.when(F.col(c), F.col("n")).otherwise(0).alias(c) for c in counts))
-        for name, (left, right) in counts.items()
-    ]
-    every = pairs[0].union(pairs[1]).union(pairs[2])
-    return every.groupBy("p1", "p2").agg(*(F.sum(c).alias(c) for c in counts))
+    uses = [triples.select(F.col(end).alias("term"), F.concat(F.lit(end), "p").alias("use")) for end in "so"]
+    terms = uses[0].union(uses[1]).groupBy("term").agg(F.sort_array(F.collect_set("use")).alias("uses"))
+    kinds = terms.groupBy("uses").agg(F.count("*").alias("n"))
+    pairs = kinds.select("n", "uses", F.explode("uses").alias("use1")).select("n", "use1", F.explode("uses").alias("use2"))
+    ends = F.concat(F.left("use1", F.lit(1)), F.left("use2", F.lit(1)))
+    p1, p2 = (F.substr(use, F.lit(2)).alias(p) for use, p in (("use1", "p1"), ("use2", "p2")))
+    counts = {"shared_subjects": "ss", "shared_objects": "oo", "path_nodes": "os"}
+    sums = (F.sum(F.when(ends == pair, F.col("n")).otherwise(0)).alias(c) for c, pair in counts.items())
+    return pairs.where(ends.isin(*counts.values())).groupBy(p1, p2).agg(*sums)
 
 
 def subject_predicate_sets(triples: DataFrame) -> DataFrame:
